@@ -50,12 +50,23 @@ def body_status(body: Column) -> Column:
             .otherwise(F.lit("bad_json")))
 
 
+def literal_prefix(pattern: str) -> str:
+    """The literal text an anchored pattern starts with (used as a cheap
+    ``startswith`` filter that Parquet can push down)."""
+    out = []
+    for ch in pattern.lstrip("^"):
+        if ch in "[(.*+?$\\|{":
+            break
+        out.append(ch)
+    return "".join(out)
+
+
 def requests(shop: Shop, method: str, pattern: str) -> DataFrame:
     """Distinct requests with ``http_method == method`` and ``path`` matching
     the anchored regular expression ``pattern``, with ``target`` and
     ``body_ok`` columns added."""
     log = shop.api_requests
-    prefix = pattern.lstrip("^").split("(")[0].split("[")[0].replace("\\", "")
+    prefix = literal_prefix(pattern)
     cond = (F.col("http_method") == method) & F.col("path").rlike(pattern)
     if prefix:
         cond = F.col("path").startswith(prefix) & cond
