@@ -46,3 +46,31 @@ def unread_counts(spark: SparkSession, source) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("unread")))
     out = shop.users.select(F.col("id").alias("user_id")).join(counts, "user_id", "left").fillna(0, ["unread"])
     return conform(out, "user_id bigint, unread bigint")
+
+
+def ticket_events_applied(shop: Shop) -> DataFrame:
+    """Tickets after owners' read marks (the latest applying read wins) and
+    admin deletions, with ``changed`` telling whether a read applied."""
+    from vitrine.sources.requests import number, requests
+    reads = requests(shop, "POST", r"^/api/user/tickets/[^/]+/read$").select(
+        number(F.col("target")).cast("bigint").alias("id"), F.col("user_id").alias("_reader"),
+        "received_at", "request_id")
+    deletes = requests(shop, "DELETE", r"^/api/admin/tickets/[^/]+$").select(
+        number(F.col("target")).cast("bigint").alias("id")).distinct()
+    owners = shop.user_tickets.select("id", "user_id")
+    applying = (reads.join(owners, "id").where(F.col("_reader") == F.col("user_id"))
+                .groupBy("id").agg(F.max_by("received_at", F.struct("received_at", "request_id"))
+                                   .alias("_read_at")))
+    out = (shop.user_tickets.join(deletes, "id", "left_anti").join(applying, "id", "left")
+           .withColumn("changed", F.col("_read_at").isNotNull())
+           .withColumn("is_read", F.when(F.col("changed"), F.lit(True)).otherwise(F.col("is_read")))
+           .withColumn("read_at", F.when(F.col("changed"), F.col("_read_at")).otherwise(F.col("read_at")))
+           .drop("_read_at"))
+    return out
+
+
+def apply_ticket_events(spark: SparkSession, source) -> DataFrame:
+    """Notifications after read marks by their owners and admin deletions."""
+    shop = Shop.at(spark, source)
+    return conform(ticket_events_applied(shop),
+                   "id bigint, user_id bigint, is_read boolean, read_at timestamp, changed boolean")
