@@ -218,7 +218,12 @@ ROUTE_COLUMNS = ("payment_id string, route string, user_id bigint, order_id bigi
 def routed_payments(shop: Shop) -> DataFrame:
     """Approved notified payments, one per payment at its earliest
     notification (``received_at``, ``request_id``), classified by reference."""
-    approved = notifications(shop).where(F.col("status") == "approved")
+    return route_payments_of(notifications(shop).where(F.col("status") == "approved"))
+
+
+def route_payments_of(approved: DataFrame) -> DataFrame:
+    """Classify approved notifications (one row per notification) into one
+    row per payment at its earliest notification."""
     first = (approved.groupBy("payment_id")
              .agg(F.min_by(F.struct("received_at", "request_id", "external_reference",
                                     "transaction_amount"),
