@@ -27,6 +27,37 @@ from vitrine.sources.tables import Shop
 
 PAGE_SIZE = 10
 
+# The per-site profit report stated in SQL over the same tables.
+PROFIT_REPORT_SQL = """
+with lines as (
+  select o.condo_id, i.quantity * i.price_at_purchase as revenue,
+         i.quantity * p.purchase_price as cost,
+         i.quantity * (i.price_at_purchase - p.purchase_price) as margin
+  from order_items i join shop_orders o on o.id = i.order_id and o.status = 'paid'
+  join products p on p.id = i.product_id),
+per_site as (
+  select condo_id, sum(revenue) g, sum(cost) c, sum(margin) n from lines group by condo_id)
+select s.id, s.name, s.syndic_profit_percentage, s.initial_investment, s.monthly_fixed_cost,
+       cast(coalesce(g, 0) as decimal(22,2)) gross_revenue,
+       cast(coalesce(c, 0) as decimal(22,2)) cost_of_goods_sold,
+       cast(coalesce(n, 0) as decimal(22,2)) net_revenue,
+       cast(coalesce(coalesce(n, 0) * s.syndic_profit_percentage * 0.01, 0) as decimal(38,6)) syndic_commission
+from condominiums s left join per_site ps on ps.condo_id = s.id
+"""
+
+# Per-site header revenue, paid order count and line profit, stated in SQL.
+SALES_SUMMARY_SQL = """
+with heads as (
+  select condo_id, sum(total_amount) r, count(*) n from shop_orders where status = 'paid' group by condo_id),
+profit as (
+  select o.condo_id, sum(i.quantity * (i.price_at_purchase - p.purchase_price)) m
+  from order_items i join shop_orders o on o.id = i.order_id and o.status = 'paid'
+  join products p on p.id = i.product_id group by o.condo_id)
+select s.id condo_id, cast(coalesce(r, 0) as decimal(22,2)) total_revenue, cast(coalesce(n, 0) as bigint) total_orders,
+       cast(coalesce(m, 0) as decimal(22,2)) total_net_profit
+from condominiums s left join heads h on h.condo_id = s.id left join profit p on p.condo_id = s.id
+"""
+
 
 def paid_orders(shop: Shop) -> DataFrame:
     return shop.shop_orders.where(F.col("status") == "paid")
