@@ -27,8 +27,7 @@ def test_audit_finds_every_kind_of_violation(spark):
     got = sorted(tuple(r) for r in quality.audit_constraints(spark, shop).collect())
     con = duckdb.connect()
     for t in quality.AUDITED:
-        pdf = shop.table(t).toPandas()
-        con.register(f"_{t}", pdf)
+        con.register(f"_{t}", shop.table(t).toArrow())
         con.execute(f"create view {t} as select * from _{t}")
     want = sorted(tuple(r) for r in con.execute(quality.AUDIT_CONSTRAINTS_SQL).fetchall())
     assert got == want
@@ -45,7 +44,7 @@ def test_audit_finds_every_kind_of_violation(spark):
 def test_load_report_and_schema_check(spark, data_dir, tmp_path):
     rows = {r.table_name: r for r in quality.load_shop_tables(spark, f"{data_dir}/sf0.001").collect()}
     assert len(rows) == 12 and rows["users"].row_count > 0
-    bad = spark.createDataFrame([(1, "x")], "id bigint, name int").selectExpr("id", "cast(1 as int) name")
+    bad = spark.createDataFrame([(1, 1)], "id bigint, name int")
     bad.write.parquet(str(tmp_path / "condominiums.parquet"))
     try:
         Shop(spark, path=str(tmp_path)).condominiums
