@@ -19,6 +19,28 @@ from vitrine.functions.timez import moment, ts_lit
 from vitrine.sources.tables import Shop
 
 
+# Prices as sold at 2025-06-30 02:00 UTC, stated in SQL.
+EFFECTIVE_PRICES_SQL = """
+with p as (
+  select *, coalesce(promotional_price is not null and promotion_start_date <= timestamptz '2025-06-30 02:00:00+00'
+                     and timestamptz '2025-06-30 02:00:00+00' <= promotion_end_date, false) s
+  from products)
+select id, name, case when s then promotional_price else sale_price end sale_price,
+       case when s then sale_price end original_price, s is_on_sale,
+       case when s then promotion_end_date end promotion_end_date
+from p
+"""
+
+# Psychological repricing, stated in SQL.
+REPRICE_CATALOG_SQL = """
+select id, sale_price,
+       cast(coalesce(case when sale_price - floor(sale_price) < 0.25 then floor(sale_price) - 0.01
+                          when sale_price - floor(sale_price) < 0.75 then floor(sale_price) + 0.49
+                          else floor(sale_price) + 0.99 end, 0) as decimal(11,2)) new_price
+from products
+"""
+
+
 def effective_prices(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Each product's price as sold at ``as_of``: the promotional price inside
     its window, else the list price, with the list price kept as

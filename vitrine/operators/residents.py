@@ -12,6 +12,22 @@ from vitrine.sources.tables import Shop
 PAGE_SIZE = 10
 
 
+# Residents seen in the request log with their profile, stated in SQL.
+LOOKUP_USERS_SQL = """
+select s.user_id, u.id is not null found, u.name, u.email, u.condo_id, u.wallet_balance, u.credit_limit,
+       u.credit_used, u.credit_due_day, case when u.id is null then null else not coalesce(u.is_active, false) end blocked
+from (select distinct user_id from api_requests where user_id is not null) s left join users u on u.id = s.user_id
+"""
+
+# Each resident's site fridge or the reason there is none, stated in SQL.
+RESOLVE_USER_FRIDGES_SQL = """
+select u.id user_id, u.condo_id,
+       case when c.id is not null and coalesce(c.fridge_id, '') <> '' then c.fridge_id end fridge_id,
+       case when c.id is null then 'no_site' when coalesce(c.fridge_id, '') = '' then 'no_fridge' end reject_reason
+from users u left join condominiums c on c.id = u.condo_id
+"""
+
+
 def lookup_users(spark: SparkSession, source) -> DataFrame:
     """Every resident id seen in the request log, enriched with profile,
     wallet and credit fields and a blocked flag (null is_active is blocked)."""

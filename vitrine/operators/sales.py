@@ -59,6 +59,39 @@ from condominiums s left join heads h on h.condo_id = s.id left join profit p on
 """
 
 
+# Residents per site, stated in SQL.
+USERS_PER_SITE_SQL = """
+select s.id, s.name, (select count(*) from users u where u.condo_id = s.id) user_count from condominiums s
+"""
+
+# Row and page counts behind the paged listings, stated in SQL.
+PAGE_TOTALS_SQL = """
+select s.id condo_id, p.n paid_orders, cast(ceil(p.n / 10) as bigint) sales_pages,
+       u.n users, cast(ceil(u.n / 10) as bigint) user_pages
+from condominiums s,
+     lateral (select count(*) n from shop_orders o where o.condo_id = s.id and o.status = 'paid') p,
+     lateral (select count(*) n from users x where x.condo_id = s.id) u
+"""
+
+# Stock analysis per stocked product over the 30 days before 2025-06-30 02:00 UTC, stated in SQL.
+INVENTORY_ANALYSIS_SQL = """
+with sold as (
+  select o.condo_id, i.product_id, sum(i.quantity) units, sum(i.quantity * i.price_at_purchase) revenue
+  from order_items i join shop_orders o on o.id = i.order_id
+  where o.status = 'paid' and o.created_at >= timestamptz '2025-05-31 02:00:00+00'
+  group by all)
+select v.condo_id, v.product_id,
+       row_number() over (partition by v.condo_id order by p.name, v.product_id) position,
+       p.name, p.purchase_price, p.sale_price, v.quantity current_stock,
+       cast(v.quantity * p.purchase_price as decimal(21,2)) total_cost_in_stock,
+       cast(v.quantity * (p.sale_price - p.purchase_price) as decimal(21,2)) potential_net_profit,
+       cast(coalesce(s.units, 0) as bigint) units_sold_last_30_days,
+       cast(coalesce(s.revenue - s.units * p.purchase_price, 0) as decimal(22,2)) net_profit_last_30_days
+from inventory v join products p on p.id = v.product_id
+left join sold s on s.condo_id = v.condo_id and s.product_id = v.product_id
+"""
+
+
 def paid_orders(shop: Shop) -> DataFrame:
     return shop.shop_orders.where(F.col("status") == "paid")
 

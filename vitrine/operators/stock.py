@@ -14,6 +14,23 @@ from vitrine.sources.tables import Shop
 MAX_BROADCAST_CATALOG = 200_000
 
 
+# Stock rows at or below the critical level, numbered by site and product name, stated in SQL.
+CRITICAL_STOCK_SQL = """
+select v.id inventory_id, row_number() over (order by c.name, p.name, v.id) position, v.condo_id,
+       c.name condo_name, v.product_id, p.name product_name, v.quantity, p.critical_stock_level
+from inventory v join products p on p.id = v.product_id join condominiums c on c.id = v.condo_id
+where v.quantity <= p.critical_stock_level
+"""
+
+# Every catalog product at every site with its stock, stated in SQL.
+INVENTORY_BY_SITE_SQL = """
+select s.id condo_id, p.id product_id, row_number() over (partition by s.id order by p.name, p.id) position,
+       p.name, coalesce(v.quantity, 0) quantity
+from condominiums s cross join products p
+left join inventory v on v.condo_id = s.id and v.product_id = p.id
+"""
+
+
 def inventory_by_site(spark: SparkSession, source) -> DataFrame:
     """Every catalog product at every site with its stock quantity, zero where
     the site has no stock row; numbered per site by product name, then id."""

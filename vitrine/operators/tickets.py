@@ -12,6 +12,21 @@ from vitrine.functions.timez import moment, ts_lit
 from vitrine.sources.tables import Shop
 
 
+# Unread notifications per resident, stated in SQL.
+UNREAD_COUNTS_SQL = """
+select u.id user_id, (select count(*) from user_tickets t where t.user_id = u.id and t.is_read = false) unread
+from users u
+"""
+
+# The resident inbox at 2025-06-30 02:00 UTC, stated in SQL.
+USER_INBOX_SQL = """
+select user_id, row_number() over (partition by user_id order by created_at desc nulls first, id desc) position,
+       id, message, is_read, created_at
+from user_tickets
+where is_read = false or created_at > timestamptz '2025-06-29 02:00:00+00'
+"""
+
+
 def _by_user_newest(df: DataFrame) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_first(), F.col("id").desc())
     return df.withColumn("position", F.row_number().over(w))

@@ -24,6 +24,49 @@ ITEMS_TYPE = ("array<struct<quantity:int,price_at_purchase:decimal(10,2),product
               "product_id:bigint>>")
 
 
+# Stored balance against the ledger's net, stated in SQL.
+WALLET_RECONCILIATION_SQL = """
+with net as (
+  select user_id, sum(case when type in ('deposit', 'transfer_in') then amount
+                           when type in ('purchase', 'transfer_out') then -amount else 0 end) n
+  from wallet_transactions group by user_id)
+select u.id user_id, u.wallet_balance, cast(coalesce(n.n, 0) as decimal(20,2)) ledger_net,
+       cast(u.wallet_balance - coalesce(n.n, 0) as decimal(21,2)) difference,
+       u.wallet_balance - coalesce(n.n, 0) <> 0 mismatch
+from users u left join net n on n.user_id = u.id
+"""
+
+# History row counts, invoice-payment rows counted twice, stated in SQL.
+HISTORY_TOTALS_SQL = """
+select u.id user_id,
+       cast((select count(*) + count(*) filter (where type = 'invoice_payment')
+             from wallet_transactions w where w.user_id = u.id) as bigint) total_rows
+from users u
+"""
+
+# The five latest ledger rows per resident with signed amounts, stated in SQL.
+RECENT_ACTIVITY_SQL = """
+select user_id, cast(rank as int) rank, id, type, signed_amount, description, created_at from (
+  select user_id, row_number() over (partition by user_id order by created_at desc nulls first, id desc) rank,
+         id, type, case when type in ('purchase', 'transfer_out') then -amount else amount end signed_amount,
+         case when type = 'purchase' then 'Compra' else description end description, created_at
+  from wallet_transactions) where rank <= 5
+"""
+
+# Outgoing transfers matched to the resident named in the description, stated in SQL.
+TRANSFER_RECIPIENTS_SQL = """
+with t as (
+  select id, case when starts_with(description, 'Transferência enviada para ')
+                  then substr(description, 28) else description end recipient_name
+  from wallet_transactions where type = 'transfer_out'),
+namesakes as (select name, count(*) n, min(id) first_id from users group by name)
+select t.id, t.recipient_name, coalesce(n.n, 0) match_count, n.first_id recipient_id, u.email,
+       c.name condominium_name
+from t left join namesakes n on n.name = t.recipient_name
+left join users u on u.id = n.first_id left join condominiums c on c.id = u.condo_id
+"""
+
+
 def _newest_first():
     return [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
 
