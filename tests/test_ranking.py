@@ -11,7 +11,7 @@ def test_chunked_positions_equal_plain_window(spark):
     rng = random.Random(11)
     rows = []
     for i in range(500):
-        key = 1 if rng.random() < 0.6 else rng.randint(2, 9)  # one hot key
+        key = 1 if rng.random() < 0.6 else rng.choice([None, 2, 3, 4, 5])  # one hot key, some null
         when = None if rng.random() < 0.05 else ts(2025, 6, rng.randint(1, 28), rng.randint(0, 23))
         rows.append((i, key, when))
     df = spark.createDataFrame(rows, "id bigint, k bigint, t timestamp")

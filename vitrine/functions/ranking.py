@@ -40,12 +40,16 @@ def positions_within(df: DataFrame, keys: list[str], order: list[Column], chunk:
     marked = df.withColumn(c, chunk)
     counts = marked.groupBy(*keys, c).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, c, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    parts = [*keys, c]
+    offsets = counts.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(parts)],
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.row_number().over(Window.partitionBy(*keys, c).orderBy(*order))
     numbered = marked.withColumn("_local", local)
-    out = numbered.join(offsets, on=[*keys, c], how="inner")
+    # Keys may be null (a null key is a group of its own), so match them null-safely.
+    cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(parts)]
+    out = numbered.join(offsets, on=cond, how="inner")
     return (out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop(c, "_off", "_local"))
+            .drop(c, "_off", "_local", *[f"_o{i}" for i in range(len(parts))]))
 
 
 def top_k_within(df: DataFrame, keys: list[str], order: list[Column], k: int,

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.ranking import positions_within, time_chunk
 from vitrine.functions.shape import conform
 from vitrine.functions.timez import moment, ts_lit
 from vitrine.sources.tables import Shop
@@ -28,8 +29,9 @@ where is_read = false or created_at > timestamptz '2025-06-29 02:00:00+00'
 
 
 def _by_user_newest(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc_nulls_first(), F.col("id").desc())
-    return df.withColumn("position", F.row_number().over(w))
+    order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
+    return positions_within(df, ["user_id"], order,
+                            time_chunk(F.col("created_at"), descending=True, nulls_first=True, seconds=86400))
 
 
 def user_inbox(spark: SparkSession, source, as_of=None, hours: int = 24) -> DataFrame:
