@@ -20,7 +20,7 @@ from vitrine.functions.timez import DEFAULT_TZ
 from vitrine.operators.credit import credit_summary
 from vitrine.operators.intake import accepted_carts, cart_lines, cart_texts, deposit_requests
 from vitrine.operators.quality import distinct_payments
-from vitrine.sources.requests import field, number, requests
+from vitrine.sources.requests import field, requests
 from vitrine.sources.tables import Shop
 
 # Charge descriptions of wallet deposits and invoice payments (neutral wording).
