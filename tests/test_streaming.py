@@ -43,3 +43,22 @@ def test_streams_equal_batch_across_restart(spark, data_dir):
     got = {tuple(r) for r in unlock_stream.stream_results(spark, unlock_out).select(*cols).collect()}
     want = {tuple(r) for r in devices.match_unlocks(spark, src).select(*cols).collect()}
     assert got == want and len(got) > 0
+
+
+def test_split_stream_counts_each_request_once(spark, data_dir):
+    from vitrine.operators import intake
+    from vitrine.streaming import requests as split_stream
+    src = f"{data_dir}/sf0.001"
+    work = tempfile.mkdtemp(prefix="run-")
+    files = _split_log(src, f"{work}/log", 3)
+    pq.write_table(files[0][1], files[0][0])
+    split_stream.run_split_stream(spark, f"{work}/log", f"{work}/out")
+    for path, part in files[1:]:
+        pq.write_table(part, path)
+    # the shipper re-sends the first file's rows under a new name
+    pq.write_table(files[0][1], f"{work}/log/api_requests-999.parquet")
+    split_stream.run_split_stream(spark, f"{work}/log", f"{work}/out")
+    got = split_stream.split_requests(spark, f"{work}/out")
+    assert got.count() == got.select("request_id").distinct().count()
+    want = intake.split_request_log(spark, src)
+    assert {tuple(r) for r in got.select(*want.columns).collect()} == {tuple(r) for r in want.collect()}
