@@ -106,6 +106,19 @@ def check_schema(table: str, stored: T.StructType) -> None:
             )
 
 
+def guard_union_partitioning(spark: SparkSession) -> None:
+    """Stop a union from reporting its inputs' shared hash partitioning.
+
+    With adaptive execution, the inputs of a union can be coalesced to
+    different partition layouts, so a later join, aggregate or fold on the
+    same key that trusts the union's reported partitioning may see one key
+    in two partitions.  Spark then re-shuffles after unions instead."""
+    try:
+        spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    except Exception:  # the setting does not exist in every Spark version
+        pass
+
+
 class Shop:
     """The shop tables a job reads, resolved lazily and cached per instance.
 
@@ -118,6 +131,7 @@ class Shop:
                  frames: dict[str, DataFrame] | None = None,
                  jdbc: dict | None = None):
         self.spark = spark
+        guard_union_partitioning(spark)
         self.path = path.rstrip("/") if path else None
         self.jdbc = jdbc
         self._frames: dict[str, DataFrame] = dict(frames or {})
