@@ -82,7 +82,8 @@ def replay_tables(shop: Shop) -> dict[str, DataFrame]:
              .join(credit_after, "id", "left").join(payers, "id", "left")
              .withColumn("wallet_balance", F.coalesce(F.col("_bal"), F.col("wallet_balance")))
              .withColumn("credit_used", F.when(F.col("_paid"), F.lit(0)).otherwise(F.col("_credit"))))
-    newcomers = signup.new_residents(shop).drop("source_request_id")
+    decisions = cut(signup.registration_decisions(shop))
+    newcomers = signup.new_residents(shop, decisions).drop("source_request_id")
     out["users"] = _declared(users, "users").unionByName(_declared(newcomers, "users"))
 
     led_base = max_id(effects["wallet_transactions"])
@@ -93,8 +94,8 @@ def replay_tables(shop: Shop) -> dict[str, DataFrame]:
         F.when(F.col("channel") == "pix", F.lit(PIX_DEPOSIT_DESCRIPTION))
         .otherwise(F.coalesce(F.nullif(F.col("note"), F.lit("")), F.lit(ADMIN_DEPOSIT_DEFAULT))).alias("description"),
         F.col("payment_id").alias("payment_gateway_id"), F.col("received_at").alias("created_at"))
-    moved = (transfers.post_transfers(shop.spark, shop).where(F.col("decision") == "accepted")
-             .join(shop.api_requests.select("request_id", "received_at").dropDuplicates(["request_id"]), "request_id"))
+    accepted_moves = replay.where((F.col("kind") == "transfer") & (F.col("decision") == "accepted")).select("request_id")
+    moved = transfers.transfer_requests(shop).join(accepted_moves, "request_id")
     names = shop.users.select(F.col("id").alias("_uid"), F.col("name").alias("_name"))
     legs = (moved.join(names.withColumnRenamed("_uid", "recipient_id").withColumnRenamed("_name", "_to"),
                        "recipient_id")
@@ -127,12 +128,12 @@ def replay_tables(shop: Shop) -> dict[str, DataFrame]:
     ticket_base = max_id(shop.user_tickets)
     kinds = F.when(F.col("kind") == "admin", 0).when(F.col("kind") == "welcome", 1) \
         .when(F.col("kind") == "deposit", 2).otherwise(3)
-    fresh = notices.new_tickets(shop).select(
+    fresh = notices.new_tickets(shop, decisions=decisions).select(
         new_ids(ticket_base, F.col("source_request_id"), 4, kinds).alias("id"), "user_id", "sent_by_admin_id",
         "message", "is_read", F.lit(None).cast("timestamp").alias("read_at"), "created_at")
     out["user_tickets"] = (_declared(tickets.ticket_events_applied(shop), "user_tickets")
                            .unionByName(_declared(fresh, "user_tickets")))
-    _, pending = devices.match_polls(cut(devices.queued_commands(shop)), devices.poll_requests(shop))
+    _, pending = devices.match_polls(effects["unlock_commands"], devices.poll_requests(shop))
     out["unlock_commands"] = _declared(pending, "unlock_commands")
     out["gateway_payments"] = shop.gateway_payments
     out["api_requests"] = shop.api_requests
