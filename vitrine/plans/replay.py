@@ -21,6 +21,7 @@ from vitrine.functions.lineage import cut
 from vitrine.operators import admin, checkout, devices, notices, payments, signup, tickets, transfers
 from vitrine.operators.intake import routed_payments
 from vitrine.operators.wallet import TRANSFER_OUT_PREFIX
+from vitrine.sources.sinks import write_tables
 from vitrine.sources.tables import TABLE_SCHEMAS, Shop, schema_of
 from vitrine.streaming.common import work_folder
 
@@ -146,8 +147,7 @@ def apply_request_log(spark: SparkSession, source, out: str | None = None) -> Da
     shop = Shop.at(spark, source)
     target = out or work_folder(spark, "snapshot")
     tables = replay_tables(shop)
-    for name in TABLE_SCHEMAS:
-        tables[name].write.mode("errorifexists").parquet(f"{target}/{name}.parquet")
+    write_tables(tables, target)
     fresh = Shop(spark, path=target)
     parts = [shop.table(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows_before"))
              .join(fresh.table(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("rows_after")),
