@@ -139,3 +139,14 @@ def test_toggles_and_withdrawals(spark):
     assert got == {1: (1, True), 2: (2, True), 3: (1, False)}
     w = {r.request_id: r.decision for r in admin.record_withdrawals(spark, shop).collect()}
     assert w == {6: "accepted", 7: "bad_amount", 8: "bad_type"}
+
+
+def test_lookups_by_each_key(spark):
+    from vitrine.operators.residents import lookup_users_by
+    users = shop_of(spark, users=[_user(1, is_active=None), _user(2, is_active=True)]).users
+    keys = spark.createDataFrame([("c1",), ("c2",), ("C1",)], "cpf string")
+    got = {r.cpf: (r.found, r.blocked) for r in lookup_users_by(users, keys, "cpf").collect()}
+    assert got == {"c1": (True, True), "c2": (True, False), "C1": (False, None)}
+    emails = spark.createDataFrame([("p2@ex.io",), ("P2@ex.io",)], "email string")
+    got = {r.email: (r.found, r.id) for r in lookup_users_by(users, emails, "email").collect()}
+    assert got == {"p2@ex.io": (True, 2), "P2@ex.io": (False, None)}

@@ -90,3 +90,37 @@ def list_sites(spark: SparkSession, source) -> DataFrame:
     shop = Shop.at(spark, source)
     out = global_position(shop.condominiums, [F.col("name"), F.col("id")])
     return conform(out, "position bigint, id bigint, name string, fridge_id string")
+
+
+# Fields a lookup returns, by the key it uses.
+LOOKUP_FIELDS = {
+    "id": ["name", "email", "condo_id", "wallet_balance", "credit_limit", "credit_used", "credit_due_day"],
+    "email": ["id", "name", "email"],
+    "cpf": ["id", "name", "email", "condo_id", "is_active"],
+}
+
+
+def lookup_users_by(users: DataFrame, keys: DataFrame, by: str) -> DataFrame:
+    """Bulk lookup of residents by ``id``, ``email`` or ``cpf`` (exact text):
+    every row of ``keys`` (which has a column named ``by``) with ``found`` and
+    the fields that lookup returns; by CPF also a ``blocked`` flag (a missing
+    active flag counts as blocked)."""
+    fields = [f for f in LOOKUP_FIELDS[by] if f != by]
+    side = users.select(F.col(by).alias(by), *fields, F.lit(True).alias("_found"))
+    if by != "id":
+        side = side.dropDuplicates([by])
+    out = keys.join(side, by, "left").withColumn("found", F.coalesce("_found", F.lit(False))).drop("_found")
+    if by == "cpf":
+        out = out.withColumn("blocked", F.when(F.col("found"), ~F.coalesce("is_active", F.lit(False))))
+    return out
+
+
+def recipient_lookups(spark: SparkSession, source) -> DataFrame:
+    """Every distinct recipient e-mail named in the week's transfer requests,
+    looked up exactly: whether a resident holds it, and who."""
+    from vitrine.sources.requests import field, requests
+    shop = Shop.at(spark, source)
+    emails = (requests(shop, "POST", r"^/api/wallet/transfer$").where(F.col("body_ok"))
+              .select(field("recipientEmail").alias("email")).where(F.col("email").isNotNull()).distinct())
+    out = lookup_users_by(shop.users, emails, "email").withColumnRenamed("id", "user_id")
+    return conform(out, "email string, found boolean, user_id bigint, name string")
