@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,6 +33,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the checkpoint folder and return it without lineage."""
+    """Materialize ``df`` into the checkpoint folder and return it without lineage.
+
+    The frame is persisted while it is checkpointed: writing a checkpoint
+    runs the plan a second time otherwise."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
