@@ -42,14 +42,14 @@ def split_request_log(spark: SparkSession, source) -> DataFrame:
 
 def write_split_log(spark: SparkSession, source, out_dir: str) -> None:
     """Write the split log partitioned by route under ``out_dir/requests`` and
-    the bad-JSON bodies, raw, under ``out_dir/quarantine``."""
+    the bad-JSON bodies, raw, under ``out_dir/quarantine`` (both must be new)."""
     shop = Shop.at(spark, source)
     split = split_frame(shop.api_requests)
     (split.select(*[c.split(" ")[0] for c in SPLIT_COLUMNS.split(", ")], "body")
-     .write.mode("overwrite").partitionBy("route").parquet(f"{out_dir}/requests"))
+     .write.mode("errorifexists").partitionBy("route").parquet(f"{out_dir}/requests"))
     (split.where(F.col("body_status") == "bad_json")
      .select("request_id", "received_at", "route", "body")
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
 
 
 # Checkout routes and the payment method each one uses.

@@ -85,4 +85,4 @@ def export_report(spark: SparkSession, source, as_of=None, tz: str = DEFAULT_TZ)
 
 def write_report(documents: DataFrame, path: str) -> None:
     """Write the documents as JSON lines, one per site plus the dashboard."""
-    documents.select("document").write.mode("overwrite").text(path)
+    documents.select("document").write.mode("errorifexists").text(path)
