@@ -41,6 +41,31 @@ from products
 """
 
 
+# Products inside their promotion window at 2025-06-30 02:00 UTC, stated in SQL.
+ACTIVE_PROMOTIONS_SQL = """
+select row_number() over (order by name, id) position, id, name, image_url, sale_price, promotional_price,
+       promotion_end_date
+from products
+where promotion_start_date <= timestamptz '2025-06-30 02:00:00+00'
+  and timestamptz '2025-06-30 02:00:00+00' <= promotion_end_date
+"""
+
+# Cost-plus-ten promotional prices, stated in SQL.
+DERIVE_PROMO_PRICES_SQL = """
+select id, purchase_price,
+       case when purchase_price > 0 and promotion_start_date is not null and promotion_end_date is not null
+            then cast(round(purchase_price * 1.10, 2) as decimal(10,2)) end promotional_price
+from products
+"""
+
+# The whole catalog by name, stated in SQL.
+LIST_PRODUCTS_SQL = """
+select row_number() over (order by name, id) position, id, name, purchase_price, sale_price, promotional_price,
+       category, critical_stock_level
+from products
+"""
+
+
 def effective_prices(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Each product's price as sold at ``as_of``: the promotional price inside
     its window, else the list price, with the list price kept as

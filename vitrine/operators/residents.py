@@ -28,6 +28,17 @@ from users u left join condominiums c on c.id = u.condo_id
 """
 
 
+# All sites by name, stated in SQL.
+LIST_SITES_SQL = """
+select row_number() over (order by name, id) position, id, name, fridge_id from condominiums
+"""
+
+# Order status and door flag, stated in SQL.
+ORDER_STATUSES_SQL = """
+select id, user_id, status, door_opened_at is not null door_opened from shop_orders
+"""
+
+
 def lookup_users(spark: SparkSession, source) -> DataFrame:
     """Every resident id seen in the request log, enriched with profile,
     wallet and credit fields and a blocked flag (null is_active is blocked)."""

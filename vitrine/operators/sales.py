@@ -92,6 +92,54 @@ left join sold s on s.condo_id = v.condo_id and s.product_id = v.product_id
 """
 
 
+# Paid revenue since local midnight of 2025-06-29 (São Paulo), stated in SQL.
+TODAY_SALES_SQL = """
+select cast(coalesce(sum(total_amount), 0) as decimal(22,2)) revenue_today, count(*) orders_today
+from shop_orders where status = 'paid' and created_at >= timestamptz '2025-06-29 03:00:00+00'
+"""
+
+# Residents in total and since local midnight of 2025-06-29, stated in SQL.
+USER_GROWTH_SQL = """
+select count(*) total_users,
+       sum(case when created_at >= timestamptz '2025-06-29 03:00:00+00' then 1 else 0 end) new_users_today
+from users
+"""
+
+# Paid revenue per São Paulo day for the seven days ending 2025-06-29, stated in SQL.
+DAILY_SALES_SQL = """
+with days as (select cast(d as date) d, row_number() over (order by d) p
+              from range(date '2025-06-23', date '2025-06-30', interval 1 day) t(d)),
+rev as (select cast(timezone('America/Sao_Paulo', created_at) as date) d, sum(total_amount) r
+        from shop_orders where status = 'paid' group by 1)
+select cast(p as int) position, days.d as "day", strftime(days.d, '%d/%m') label,
+       cast(coalesce(r, 0) as decimal(22,2)) revenue
+from days left join rev on rev.d = days.d
+"""
+
+# Each site's residents numbered by name, stated in SQL.
+USERS_PAGE_SQL = """
+select id user_id, condo_id, row_number() over (partition by condo_id order by name, id) position,
+       (row_number() over (partition by condo_id order by name, id) - 1) // 10 + 1 page,
+       name, email, apartment, phone_number, wallet_balance, credit_limit, credit_used, credit_due_day, is_active
+from users where condo_id is not null
+"""
+
+# The three best sellers of the 30 days before 2025-06-30 02:00 UTC per site, stated in SQL.
+TOP_SELLERS_SQL = """
+with sold as (
+  select o.condo_id, i.product_id, sum(i.quantity) units
+  from order_items i join shop_orders o on o.id = i.order_id
+  where o.status = 'paid' and o.created_at >= timestamptz '2025-05-31 02:00:00+00' group by all),
+a as (
+  select v.condo_id, v.product_id, p.name, coalesce(s.units, 0) units
+  from inventory v join products p on p.id = v.product_id
+  left join sold s on s.condo_id = v.condo_id and s.product_id = v.product_id),
+r as (select *, row_number() over (partition by condo_id order by units desc, name, product_id) rk from a)
+select condo_id, cast(rk as int) rank, product_id, name, cast(units as bigint) units_sold_last_30_days
+from r where rk <= 3
+"""
+
+
 def paid_orders(shop: Shop) -> DataFrame:
     return shop.shop_orders.where(F.col("status") == "paid")
 

@@ -31,6 +31,13 @@ left join inventory v on v.condo_id = s.id and v.product_id = p.id
 """
 
 
+# Positive stock at list price, stated in SQL.
+IN_STOCK_PRODUCTS_SQL = """
+select v.condo_id, v.product_id, p.name, p.description, p.image_url, p.sale_price, v.quantity
+from inventory v join products p on p.id = v.product_id where v.quantity > 0
+"""
+
+
 def inventory_by_site(spark: SparkSession, source) -> DataFrame:
     """Every catalog product at every site with its stock quantity, zero where
     the site has no stock row; numbered per site by product name, then id."""

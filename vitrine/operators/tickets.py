@@ -28,6 +28,15 @@ where is_read = false or created_at > timestamptz '2025-06-29 02:00:00+00'
 """
 
 
+# What an admin sees at 2025-06-30 02:00 UTC, stated in SQL.
+ADMIN_INBOX_SQL = """
+select user_id, row_number() over (partition by user_id order by created_at desc nulls first, id desc) position,
+       id, message, is_read, read_at, created_at
+from user_tickets
+where is_read = false or read_at > timestamptz '2025-06-30 01:55:00+00'
+"""
+
+
 def _by_user_newest(df: DataFrame) -> DataFrame:
     order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
     return positions_within(df, ["user_id"], order,

@@ -67,6 +67,17 @@ left join users u on u.id = n.first_id left join condominiums c on c.id = u.cond
 """
 
 
+# Ledger statements with wallet-purchase item counts, stated in SQL.
+WALLET_STATEMENT_SQL = """
+with q as (select order_id, sum(quantity) n from order_items group by order_id)
+select w.user_id, row_number() over (partition by w.user_id order by w.created_at desc nulls first, w.id desc) position,
+       (row_number() over (partition by w.user_id order by w.created_at desc nulls first, w.id desc) - 1) // 10 + 1 page,
+       w.id, w.type, w.amount, w.description, w.created_at,
+       cast(case when w.type = 'purchase' then q.n end as bigint) items_quantity
+from wallet_transactions w left join q on q.order_id = w.related_order_id
+"""
+
+
 def _newest_first():
     return [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
 
