@@ -116,14 +116,6 @@ select cast(p as int) position, days.d as "day", strftime(days.d, '%d/%m') label
 from days left join rev on rev.d = days.d
 """
 
-# Each site's residents numbered by name, stated in SQL.
-USERS_PAGE_SQL = """
-select id user_id, condo_id, row_number() over (partition by condo_id order by name, id) position,
-       (row_number() over (partition by condo_id order by name, id) - 1) // 10 + 1 page,
-       name, email, apartment, phone_number, wallet_balance, credit_limit, credit_used, credit_due_day, is_active
-from users where condo_id is not null
-"""
-
 # The three best sellers of the 30 days before 2025-06-30 02:00 UTC per site, stated in SQL.
 TOP_SELLERS_SQL = """
 with sold as (
