@@ -32,6 +32,39 @@ PRODUCT_FIELDS = {
 }
 
 
+# Withdrawal requests validated, stated in SQL.
+RECORD_WITHDRAWALS_SQL = """
+with r as (
+  select distinct on (request_id) request_id, received_at,
+         coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) ok, body
+  from api_requests where http_method = 'POST' and path = '/api/admin/central-cashier/withdraw'),
+v as (select request_id, received_at, ok, case when ok then body end b from r),
+f as (
+  select request_id, received_at, ok, json_extract_string(b, '$.amount') a, json_extract_string(b, '$.type') t,
+         json_extract_string(b, '$.reason') reason
+  from v),
+n as (
+  select *, case when regexp_full_match(a, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                 then try_cast(a as decimal(20,4)) end amt from f)
+select request_id, cast(round(amt, 2) as decimal(12,2)) amount, t type, reason, received_at created_at,
+       case when not ok then 'bad_json' when amt is null or amt = 0 then 'bad_amount'
+            when t is null or t not in ('net_profit', 'cost_of_goods') then 'bad_type' else 'accepted' end decision
+from n
+"""
+
+# Block toggles per resident, stated in SQL.
+TOGGLE_USERS_SQL = """
+with t as (
+  select try_cast(split_part(path, '/', 5) as bigint) user_id, count(*) toggles
+  from (select distinct on (request_id) * from api_requests
+        where http_method = 'POST' and regexp_full_match(path, '/api/admin/users/[^/]+/toggle-status'))
+  group by 1)
+select u.id user_id, t.toggles,
+       case when t.toggles % 2 = 1 then not coalesce(u.is_active, false) else u.is_active end is_active_after
+from users u join t on t.user_id = u.id
+"""
+
+
 def _typed_field(name: str, typ: str) -> Column:
     raw = field(name)
     if typ.startswith("decimal") or typ == "int":

@@ -24,6 +24,81 @@ SPLIT_COLUMNS = ("request_id bigint, received_at timestamp, route string, target
                  "user_id bigint, admin_id bigint, body_status string")
 
 
+# Payment notifications with the gateway's record, stated in SQL.
+INGEST_PAYMENTS_SQL = """
+with h as (
+  select distinct on (request_id) request_id, received_at, query,
+         case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end b
+  from api_requests where http_method = 'POST' and path = '/api/webhooks/mercadopago'),
+n as (
+  select request_id, received_at,
+         case when coalesce(json_extract_string(b, '$.type'), '') <> '' then json_extract_string(b, '$.type')
+              else query['type'] end type,
+         case when coalesce(json_extract_string(b, '$.data.id'), '') <> '' then json_extract_string(b, '$.data.id')
+              else query['data.id'] end payment_id
+  from h),
+g as (select distinct on (payment_id) * from gateway_payments)
+select n.request_id, n.received_at, n.payment_id, g.payment_id is not null found, g.status,
+       g.external_reference, g.transaction_amount
+from n left join g on g.payment_id = n.payment_id
+where n.type = 'payment' and coalesce(n.payment_id, '') <> ''
+"""
+
+# Site and fridge pairs named by checkouts, stated in SQL.
+VALIDATE_FRIDGE_PAIRS_SQL = """
+with r as (
+  select distinct on (request_id) request_id, body from api_requests
+  where http_method = 'POST' and path in ('/api/orders/pay-with-wallet', '/api/orders/create-pix',
+                                          '/api/orders/create-card', '/api/orders/pay-with-credit')),
+v as (
+  select request_id, case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false)
+                          then body end b
+  from r),
+f as (
+  select request_id, json_extract_string(b, '$.condoId') c, json_extract_string(b, '$.fridgeId') fridge_id
+  from v where b is not null)
+select request_id,
+       case when regexp_full_match(c, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            then cast(try_cast(c as decimal(20,4)) as bigint) end condo_id,
+       fridge_id,
+       exists (select 1 from condominiums s where s.id = condo_id and s.fridge_id = f.fridge_id) valid
+from f where c is not null and coalesce(fridge_id, '') <> ''
+"""
+
+# Sign-up claims compared with stored residents, stated in SQL.
+REGISTRATION_CONFLICTS_SQL = """
+with r as (
+  select distinct on (request_id) request_id, json_extract_string(case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end, '$.cpf') cpf,
+         json_extract_string(case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end, '$.email') email
+  from api_requests where http_method = 'POST' and path = '/api/auth/register'
+    and coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false))
+select request_id, exists (select 1 from users u where u.cpf = r.cpf) cpf_taken,
+       exists (select 1 from users u where u.email = r.email) email_taken
+from r
+"""
+
+# Identity claims matched on raw CPF and birth date, stated in SQL.
+MATCH_IDENTITIES_SQL = """
+with r as (
+  select distinct on (request_id) request_id, json_extract_string(case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end, '$.cpf') cpf,
+         json_extract_string(case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end, '$.birth_date') birth
+  from api_requests where http_method = 'POST' and path = '/api/auth/register'
+    and coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false))
+select r.request_id, u.id is not null matched, u.id user_id
+from r left join users u on u.cpf = r.cpf and strftime(u.birth_date, '%Y-%m-%d') = r.birth
+"""
+
+# Profile edits asking for another resident's e-mail, stated in SQL.
+EMAIL_CONFLICTS_SQL = """
+with r as (
+  select distinct on (request_id) request_id, user_id, json_extract_string(case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end, '$.email') email
+  from api_requests where http_method = 'PUT' and path = '/api/auth/me'
+    and coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false))
+select r.request_id, r.user_id, r.email, u.id owner_id
+from r join users u on u.email = r.email and u.id is distinct from r.user_id
+"""
+
+
 def split_frame(log: DataFrame) -> DataFrame:
     """One typed row per distinct request: route template, path target and
     body validity (the raw body is kept for quarantine)."""
