@@ -65,6 +65,21 @@ from users u join t on t.user_id = u.id
 """
 
 
+# The cashier position over all paid sales and accepted withdrawals, stated in SQL.
+CASHIER_SUMMARY_SQL = """
+with s as (
+  select coalesce(sum(i.quantity * (i.price_at_purchase - p.purchase_price)), 0) m,
+         coalesce(sum(i.quantity * p.purchase_price), 0) c
+  from order_items i join shop_orders o on o.id = i.order_id and o.status = 'paid'
+  join products p on p.id = i.product_id),
+w as (
+  select coalesce(sum(case when type = 'net_profit' then amount end), 0) wp,
+         coalesce(sum(case when type = 'cost_of_goods' then amount end), 0) wc
+  from (""" + RECORD_WITHDRAWALS_SQL + """) where decision = 'accepted')
+select cast(m - wp as decimal(24,2)) net_profit, cast(c - wc as decimal(24,2)) cost_of_goods from s, w
+"""
+
+
 def _typed_field(name: str, typ: str) -> Column:
     raw = field(name)
     if typ.startswith("decimal") or typ == "int":

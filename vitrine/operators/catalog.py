@@ -66,6 +66,39 @@ from products
 """
 
 
+# The stocked catalog per site grouped by raw category, stated in SQL.
+CATALOG_BY_CATEGORY_SQL = """
+with p as (
+  select *, coalesce(promotional_price is not null and promotion_start_date <= timestamptz '2025-06-30 02:00:00+00'
+                     and timestamptz '2025-06-30 02:00:00+00' <= promotion_end_date, false) s
+  from products),
+r as (
+  select v.condo_id, case when p.category is null or p.category = '' then 'Outros' else p.category end g,
+         p.category, v.product_id, p.name, v.quantity, p.s, p.sale_price, p.promotional_price
+  from inventory v join p on p.id = v.product_id)
+select condo_id, g category_group,
+       row_number() over (partition by condo_id, g order by category nulls last, s desc, name, product_id) position,
+       product_id, name, quantity, case when s then promotional_price else sale_price end sale_price,
+       case when s then sale_price end original_price, s is_on_sale
+from r
+"""
+
+# Up to five in-stock products per site whose name contains 'refri', stated in SQL.
+SEARCH_PRODUCTS_SQL = """
+with p as (
+  select *, coalesce(promotional_price is not null and promotion_start_date <= timestamptz '2025-06-30 02:00:00+00'
+                     and timestamptz '2025-06-30 02:00:00+00' <= promotion_end_date, false) s
+  from products where name ilike '%refri%'),
+r as (
+  select v.condo_id, row_number() over (partition by v.condo_id order by p.name, p.id) rk, p.id product_id, p.name,
+         p.image_url, case when s then promotional_price else sale_price end sale_price,
+         case when s then sale_price end original_price, s is_on_sale
+  from inventory v join p on p.id = v.product_id where v.quantity > 0)
+select condo_id, cast(rk as int) rank, product_id, name, image_url, sale_price, original_price, is_on_sale
+from r where rk <= 5
+"""
+
+
 def effective_prices(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Each product's price as sold at ``as_of``: the promotional price inside
     its window, else the list price, with the list price kept as

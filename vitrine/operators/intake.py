@@ -99,6 +99,59 @@ from r join users u on u.email = r.email and u.id is distinct from r.user_id
 """
 
 
+# Approved payments classified by reference at their earliest notification, stated in SQL.
+ROUTE_PAYMENTS_SQL = """
+with n as (""" + INGEST_PAYMENTS_SQL + """),
+f as (select distinct on (payment_id) * from n where status = 'approved' order by payment_id, received_at, request_id),
+k as (
+  select payment_id, transaction_amount amount, external_reference ref,
+         case when external_reference is null then 'reject'
+              when starts_with(external_reference, 'credit_invoice_') then 'invoice'
+              when starts_with(external_reference, 'wallet_deposit_') then 'deposit' else 'order' end kind
+  from f),
+i as (
+  select *, case when kind in ('invoice', 'deposit') then try_cast(split_part(ref, '_', 3) as bigint) end user_id,
+         case when kind = 'order' then try_cast(ref as bigint) end order_id
+  from k)
+select payment_id,
+       case when kind = 'reject' or (kind in ('invoice', 'deposit') and user_id is null)
+                 or (kind = 'order' and order_id is null) then 'reject' else kind end route,
+       user_id, order_id, amount,
+       case when ref is null then 'null_reference'
+            when (kind in ('invoice', 'deposit') and user_id is null) or (kind = 'order' and order_id is null)
+            then 'bad_id' end reject_reason
+from i
+"""
+
+# Deposit requests of every channel checked, stated in SQL.
+VALIDATE_DEPOSITS_SQL = """
+with r as (
+  select distinct on (request_id) request_id, path, user_id,
+         case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end b
+  from api_requests
+  where http_method = 'POST' and (path in ('/api/wallet/deposit', '/api/wallet/deposit-card')
+                                  or regexp_full_match(path, '/api/admin/users/[^/]+/add-balance'))),
+c as (
+  select request_id, b,
+         case when path = '/api/wallet/deposit' then 'pix' when path = '/api/wallet/deposit-card' then 'card'
+              else 'admin' end channel,
+         case when path like '/api/admin/%' then try_cast(split_part(path, '/', 5) as bigint) else user_id end uid,
+         json_extract_string(b, '$.amount') a
+  from r),
+n as (
+  select *, case when regexp_full_match(a, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                 then try_cast(a as decimal(20,4)) end amt from c)
+select request_id, channel, uid user_id, cast(round(amt, 2) as decimal(12,2)) amount,
+       case when b is null then 'bad_json'
+            when amt is null or (channel = 'pix' and amt < 1) or (channel = 'card' and amt <= 0)
+                 or (channel = 'admin' and amt = 0) then 'bad_amount'
+            when channel = 'card' and (coalesce(json_extract_string(b, '$.token'), '') = ''
+                 or coalesce(json_extract_string(b, '$.cardholderName'), '') = ''
+                 or coalesce(json_extract_string(b, '$.cardholderCpf'), '') = '') then 'missing_card' end reason
+from n
+"""
+
+
 def split_frame(log: DataFrame) -> DataFrame:
     """One typed row per distinct request: route template, path target and
     body validity (the raw body is kept for quarantine)."""

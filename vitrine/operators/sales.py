@@ -132,6 +132,36 @@ from r where rk <= 3
 """
 
 
+# Stock rows with their 30-day sales, shared by the seller lists below.
+_SELLERS_BASE = """
+with sold as (
+  select o.condo_id, i.product_id, sum(i.quantity) units
+  from order_items i join shop_orders o on o.id = i.order_id
+  where o.status = 'paid' and o.created_at >= timestamptz '2025-05-31 02:00:00+00' group by all),
+a as (
+  select v.condo_id, v.product_id, p.name, coalesce(s.units, 0) units
+  from inventory v join products p on p.id = v.product_id
+  left join sold s on s.condo_id = v.condo_id and s.product_id = v.product_id)
+"""
+
+# The three weakest products that still sold, listed best first, stated in SQL.
+LOW_SELLERS_SQL = _SELLERS_BASE + """,
+back as (select *, row_number() over (partition by condo_id order by units, name desc, product_id desc) b
+         from a where units > 0),
+kept as (select * from back where b <= 3)
+select condo_id, cast(row_number() over (partition by condo_id order by units desc, name, product_id) as int) rank,
+       product_id, name, cast(units as bigint) units_sold_last_30_days
+from kept
+"""
+
+# The three slowest stocked products per site, stated in SQL.
+PROMOTION_SUGGESTIONS_SQL = _SELLERS_BASE + """,
+r as (select *, row_number() over (partition by condo_id order by units, name, product_id) rk from a)
+select condo_id, cast(rk as int) rank, product_id, name, cast(units as bigint) units_sold_last_30_days
+from r where rk <= 3
+"""
+
+
 def paid_orders(shop: Shop) -> DataFrame:
     return shop.shop_orders.where(F.col("status") == "paid")
 
