@@ -80,6 +80,67 @@ select cast(m - wp as decimal(24,2)) net_profit, cast(c - wc as decimal(24,2)) c
 """
 
 
+# Stock after the latest valid admin count per (site, product), stated in SQL.
+UPSERT_INVENTORY_SQL = """
+with r as (
+  select distinct on (request_id) request_id, received_at,
+         case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end b
+  from api_requests where http_method = 'POST' and path = '/api/admin/inventory'),
+c as (
+  select request_id, received_at,
+         case when regexp_full_match(json_extract_string(b, '$.condo_id'), '[+-]?[0-9]+')
+              then try_cast(json_extract_string(b, '$.condo_id') as bigint) end condo_id,
+         case when regexp_full_match(json_extract_string(b, '$.product_id'), '[+-]?[0-9]+')
+              then try_cast(json_extract_string(b, '$.product_id') as bigint) end product_id,
+         case when regexp_full_match(json_extract_string(b, '$.quantity'), '[+-]?[0-9]+')
+              then try_cast(json_extract_string(b, '$.quantity') as int) end quantity
+  from r),
+valid as (
+  select * from c where quantity is not null and condo_id in (select id from condominiums)
+    and product_id in (select id from products)),
+win as (select distinct on (condo_id, product_id) * from valid
+        order by condo_id, product_id, received_at desc, request_id desc)
+select coalesce(v.condo_id, w.condo_id) condo_id, coalesce(v.product_id, w.product_id) product_id,
+       coalesce(w.quantity, v.quantity) quantity,
+       case when v.id is null then 'inserted' when w.request_id is not null then 'updated' else 'unchanged' end source,
+       case when v.id is null then w.received_at else v.last_updated end last_updated
+from inventory v full join win w on w.condo_id = v.condo_id and w.product_id = v.product_id
+"""
+
+# Product deletions in request order, stated in SQL.
+DELETE_PRODUCTS_SQL = """
+with d as (
+  select distinct on (request_id) request_id, received_at, try_cast(split_part(path, '/', 5) as bigint) product_id
+  from api_requests where http_method = 'DELETE' and regexp_full_match(path, '/api/admin/products/[^/]+')),
+r as (select *, row_number() over (partition by product_id order by received_at, request_id) k from d)
+select request_id, product_id,
+       case when product_id not in (select id from products) or product_id is null then 'unknown'
+            when product_id in (select product_id from order_items) then 'in_use'
+            when k = 1 then 'deleted' else 'unknown' end outcome,
+       case when product_id in (select id from products) and product_id not in (select product_id from order_items)
+                 and k = 1 then (select count(*) from inventory v where v.product_id = r.product_id)
+            else 0 end inventory_rows_removed
+from r
+"""
+
+# Site deletions in request order, stated in SQL.
+DELETE_SITES_SQL = """
+with d as (
+  select distinct on (request_id) request_id, received_at, try_cast(split_part(path, '/', 5) as bigint) condo_id
+  from api_requests where http_method = 'DELETE' and regexp_full_match(path, '/api/admin/condominiums/[^/]+')),
+r as (select *, row_number() over (partition by condo_id order by received_at, request_id) k from d),
+used as (select condo_id from users where condo_id is not null union select condo_id from shop_orders)
+select request_id, condo_id,
+       case when condo_id not in (select id from condominiums) or condo_id is null then 'unknown'
+            when condo_id in (select condo_id from used) then 'in_use'
+            when k = 1 then 'deleted' else 'unknown' end outcome,
+       case when condo_id in (select id from condominiums) and condo_id not in (select condo_id from used)
+                 and k = 1 then (select count(*) from inventory v where v.condo_id = r.condo_id)
+            else 0 end inventory_rows_removed
+from r
+"""
+
+
 def _typed_field(name: str, typ: str) -> Column:
     raw = field(name)
     if typ.startswith("decimal") or typ == "int":

@@ -152,6 +152,28 @@ from n
 """
 
 
+# The request log split by route with the decoded path target, stated in SQL.
+SPLIT_REQUEST_LOG_SQL = """
+with r as (select distinct on (request_id) * from api_requests),
+s as (
+  select *, string_split(path, '/') segs,
+         case when regexp_matches(path, '^/api/(fridge/poll-unlock|admin/fridges)/') then 5
+              else list_position(list_transform(string_split(path, '/'), lambda x: regexp_full_match(x, '[0-9]+')), true)
+         end idx
+  from r)
+select request_id, received_at,
+       http_method || ' ' || case when idx > 0 then array_to_string(
+           list_transform(list_zip(segs, range(1, len(segs) + 1)), lambda z: case when z[2] = idx then ':id' else z[1] end),
+           '/') else path end route,
+       case when idx > 0 then url_decode(segs[idx]) end target,
+       user_id, admin_id,
+       case when body is null then 'none'
+            when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then 'ok'
+            else 'bad_json' end body_status
+from s
+"""
+
+
 def split_frame(log: DataFrame) -> DataFrame:
     """One typed row per distinct request: route template, path target and
     body validity (the raw body is kept for quarantine)."""
