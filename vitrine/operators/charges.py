@@ -152,7 +152,7 @@ def card_order_frame(shop: Shop, outcomes: DataFrame) -> DataFrame:
 
 
 def card_orders(spark: SparkSession, source) -> DataFrame:
-    """Card checkouts with the provider's verdict: approved ones become paid
+    """Card checkouts with the provider's decision: approved ones become paid
     orders (with lines, stock depletion and an unlock command); the rest are
     discarded."""
     shop = Shop.at(spark, source)
