@@ -174,6 +174,55 @@ from s
 """
 
 
+# Checkout requests as cart lines or one reject row, stated in SQL.
+INGEST_CARTS_SQL = """
+with r as (
+  select distinct on (request_id) request_id, user_id, path,
+         case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end b
+  from api_requests
+  where http_method = 'POST' and path in ('/api/orders/pay-with-wallet', '/api/orders/create-pix',
+                                          '/api/orders/create-card', '/api/orders/pay-with-credit')),
+c as (
+  select request_id, user_id, b,
+         case path when '/api/orders/pay-with-wallet' then 'wallet' when '/api/orders/create-pix' then 'pix'
+                   when '/api/orders/create-card' then 'card' else 'credit' end method,
+         json_extract(b, '$.items') items, json_extract_string(b, '$.condoId') condo, json_extract_string(b, '$.fridgeId') fridge
+  from r),
+v as (
+  select *,
+         case when b is null then 'bad_json'
+              when items is null or json_type(items) <> 'ARRAY' or (json_array_length(items) = 0 and method <> 'card')
+                then 'no_items'
+              when condo is null or condo = '' or condo = 'false'
+                   or try_cast(case when regexp_full_match(condo, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                                    then condo end as double) = 0 then 'no_site'
+              when coalesce(fridge, '') = '' then 'no_fridge'
+              when method in ('pix', 'card') and (coalesce(json_extract_string(b, '$.user'), '') = ''
+                   or coalesce(json_extract_string(b, '$.user.cpf'), '') = '') then 'no_cpf'
+              when method = 'card' and (coalesce(json_extract_string(b, '$.token'), '') = ''
+                   or coalesce(json_extract_string(b, '$.payment_method_id'), '') = '') then 'no_token' end reason,
+         case when regexp_full_match(condo, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              then cast(trunc(cast(condo as decimal(20,4))) as bigint) end condo_id
+  from c),
+lines as (
+  select v.request_id, v.user_id, v.method, v.condo_id, v.fridge fridge_id, cast(t.i as int) pos,
+         json_extract_string(v.items, '$[' || t.i || '].id') pid, json_extract_string(v.items, '$[' || t.i || '].name') pname,
+         json_extract_string(v.items, '$[' || t.i || '].quantity') q, json_extract_string(v.items, '$[' || t.i || '].sale_price') p
+  from v, range(cast(json_array_length(v.items) as bigint)) t(i) where v.reason is null),
+num as (select '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?' re)
+select request_id, user_id, method, condo_id, fridge_id, pos,
+       case when regexp_full_match(pid, re) then cast(trunc(cast(pid as decimal(20,4))) as bigint) end product_id,
+       pname product_name,
+       case when regexp_full_match(q, re) then cast(trunc(cast(q as decimal(20,4))) as int) end quantity,
+       case when regexp_full_match(p, re) then cast(cast(p as decimal(20,4)) as decimal(10,2)) end sale_price,
+       null reject_reason
+from lines, num
+union all
+select request_id, user_id, method, condo_id, fridge fridge_id, null, null, null, null, null, reason
+from v where reason is not null or (method = 'card' and json_array_length(items) = 0)
+"""
+
+
 def split_frame(log: DataFrame) -> DataFrame:
     """One typed row per distinct request: route template, path target and
     body validity (the raw body is kept for quarantine)."""
