@@ -223,6 +223,46 @@ from v where reason is not null or (method = 'card' and json_array_length(items)
 """
 
 
+# Sign-up requests labelled with their first failed rule, stated in SQL.
+VALIDATE_REGISTRATIONS_SQL = r"""
+with r as (
+  select distinct on (request_id) request_id,
+         case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end b
+  from api_requests where http_method = 'POST' and path = '/api/auth/register'),
+f as (
+  select request_id, b, json_extract_string(b, '$.cpf') cpf, json_extract_string(b, '$.email') email,
+         json_extract_string(b, '$.phone_number') phone, json_extract_string(b, '$.apartment') apt,
+         regexp_replace(json_extract_string(b, '$.cpf'), '[^0-9]', '', 'g') d
+  from r),
+g as (
+  select *,
+         list_bool_or(list_transform(['name', 'cpf', 'email', 'password', 'birth_date', 'condo_id', 'apartment',
+                                      'phone_number'],
+           lambda k: coalesce(json_extract_string(b, '$.' || k), '') in ('', 'false')
+                     or coalesce(try_cast(case when regexp_full_match(json_extract_string(b, '$.' || k),
+                                   '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                                   then json_extract_string(b, '$.' || k) end as double) = 0, false))) missing,
+         length(d) = 11 and d <> repeat(left(d, 1), 11)
+           and (list_sum(list_transform(range(9), lambda i: cast(d[i + 1] as int) * (10 - i))) * 10 % 11 % 10)
+               = cast(d[10] as int)
+           and (list_sum(list_transform(range(10), lambda i: cast(d[i + 1] as int) * (11 - i))) * 10 % 11 % 10)
+               = cast(d[11] as int) cpf_ok
+  from f)
+select request_id, cpf, email,
+       case when b is null then 'bad_json'
+            when missing then 'missing_field'
+            when not coalesce(cpf_ok, false) then 'cpf'
+            when not regexp_matches(lower(email),
+              '^(([^<>()\[\]\\.,;:\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}@"]+(\.[^<>()\[\]\\.,;:\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}@"]+)*)|(".+"))@((\[[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\])|(([a-zA-Z\-0-9]+\.)+[a-zA-Z]{2,}))\z')
+              then 'email'
+            when not regexp_matches(phone,
+              '^(?:(?:\+|00)?(55)[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]?)?(?:\(?([1-9][0-9])\)?[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]?)?(?:((?:9[0-9]|[2-9])[0-9]{3})-?([0-9]{4}))\z')
+              then 'phone'
+            when not regexp_matches(apt, '(?i)bloco[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}][A-Za-z0-9_]+[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]-[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]apto[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}][0-9]+') then 'apartment'
+       end reason
+from g
+"""
+
 def split_frame(log: DataFrame) -> DataFrame:
     """One typed row per distinct request: route template, path target and
     body validity (the raw body is kept for quarantine)."""
