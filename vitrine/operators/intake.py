@@ -215,10 +215,11 @@ select request_id, user_id, method, condo_id, fridge_id, pos,
        pname product_name,
        case when regexp_full_match(q, re) then cast(trunc(cast(q as decimal(20,4))) as int) end quantity,
        case when regexp_full_match(p, re) then cast(cast(p as decimal(20,4)) as decimal(10,2)) end sale_price,
-       null reject_reason
+       cast(null as varchar) reject_reason
 from lines, num
 union all
-select request_id, user_id, method, condo_id, fridge fridge_id, null, null, null, null, null, reason
+select request_id, user_id, method, condo_id, fridge fridge_id, cast(null as int), cast(null as bigint),
+       cast(null as varchar), cast(null as int), cast(null as decimal(10,2)), reason
 from v where reason is not null or (method = 'card' and json_array_length(items) = 0)
 """
 
