@@ -264,6 +264,23 @@ select request_id, cpf, email,
 from g
 """
 
+# Totals and descriptions of accepted carts with lines, stated in SQL.
+CART_SUMMARIES_SQL = """
+with lines as (""" + INGEST_CARTS_SQL + """),
+c as (
+  select l.request_id, any_value(l.condo_id) condo_id, sum(sale_price * quantity) total,
+         string_agg(coalesce(product_name, ''), ', ' order by pos) names,
+         string_agg(coalesce(cast(quantity as varchar), 'null') || 'x ' || coalesce(product_name, ''), ', '
+                    order by pos) summary
+  from lines l where reject_reason is null and pos is not null group by l.request_id)
+select request_id, cast(total as decimal(12,2)) total,
+       'Compra ' || case when length(names) > 255 then left(names, 252) || '...' else names end ledger_text,
+       left('[' || coalesce((select name from condominiums s where s.id = c.condo_id), 'Condomínio') || '] ' || summary,
+            255) charge_text
+from c
+"""
+
+
 def split_frame(log: DataFrame) -> DataFrame:
     """One typed row per distinct request: route template, path target and
     body validity (the raw body is kept for quarantine)."""
