@@ -141,6 +141,14 @@ from r
 """
 
 
+# Accepted withdrawals, newest first, stated in SQL.
+WITHDRAWAL_HISTORY_SQL = """
+select row_number() over (order by created_at desc, request_id desc) position, request_id, amount, type, reason,
+       created_at
+from (""" + RECORD_WITHDRAWALS_SQL + """) where decision = 'accepted'
+"""
+
+
 def _typed_field(name: str, typ: str) -> Column:
     raw = field(name)
     if typ.startswith("decimal") or typ == "int":

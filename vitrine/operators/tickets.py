@@ -37,6 +37,26 @@ where is_read = false or read_at > timestamptz '2025-06-30 01:55:00+00'
 """
 
 
+# Tickets after owners' read marks and admin deletions, stated in SQL.
+APPLY_TICKET_EVENTS_SQL = """
+with reads as (
+  select distinct on (request_id) request_id, received_at, user_id reader,
+         try_cast(split_part(path, '/', 5) as bigint) id
+  from api_requests where http_method = 'POST' and regexp_full_match(path, '/api/user/tickets/[^/]+/read')),
+gone as (
+  select try_cast(split_part(path, '/', 5) as bigint) id from api_requests
+  where http_method = 'DELETE' and regexp_full_match(path, '/api/admin/tickets/[^/]+')),
+last_read as (
+  select distinct on (r.id) r.id, r.received_at
+  from reads r join user_tickets t on t.id = r.id and t.user_id = r.reader
+  order by r.id, r.received_at desc, r.request_id desc)
+select t.id, t.user_id, case when l.id is not null then true else t.is_read end is_read,
+       case when l.id is not null then l.received_at else t.read_at end read_at, l.id is not null changed
+from user_tickets t left join last_read l on l.id = t.id
+where t.id not in (select id from gone where id is not null)
+"""
+
+
 def _by_user_newest(df: DataFrame) -> DataFrame:
     order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
     return positions_within(df, ["user_id"], order,
