@@ -149,6 +149,37 @@ from (""" + RECORD_WITHDRAWALS_SQL + """) where decision = 'accepted'
 """
 
 
+# Sites after the latest admin edit per site, stated in SQL.
+UPSERT_SITES_SQL = """
+with r as (
+  select distinct on (request_id) request_id, received_at, try_cast(split_part(path, '/', 5) as bigint) id,
+         case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end b
+  from api_requests where http_method = 'PUT' and regexp_full_match(path, '/api/admin/condominiums/[^/]+')),
+e as (select distinct on (id) * from r where b is not null and id is not null
+      order by id, received_at desc, request_id desc),
+num as (select '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?' re)
+select s.id, e.id is not null edited,
+       case when e.id is null then s.name else json_extract_string(b, '$.name') end name,
+       case when e.id is null then s.address else json_extract_string(b, '$.address') end address,
+       case when e.id is null then s.syndic_name else json_extract_string(b, '$.syndic_name') end syndic_name,
+       case when e.id is null then s.syndic_contact else json_extract_string(b, '$.syndic_contact') end syndic_contact,
+       case when e.id is null then s.syndic_profit_percentage
+            when regexp_full_match(json_extract_string(b, '$.syndic_profit_percentage'), re)
+            then cast(cast(json_extract_string(b, '$.syndic_profit_percentage') as decimal(20,4)) as decimal(5,2))
+       end syndic_profit_percentage,
+       case when e.id is null then s.initial_investment
+            when regexp_full_match(json_extract_string(b, '$.initial_investment'), re)
+            then cast(cast(json_extract_string(b, '$.initial_investment') as decimal(20,4)) as decimal(10,2))
+       end initial_investment,
+       case when e.id is null then s.monthly_fixed_cost
+            when regexp_full_match(json_extract_string(b, '$.monthly_fixed_cost'), re)
+            then cast(cast(json_extract_string(b, '$.monthly_fixed_cost') as decimal(20,4)) as decimal(10,2))
+       end monthly_fixed_cost,
+       case when e.id is null then s.fridge_id else json_extract_string(b, '$.fridge_id') end fridge_id
+from condominiums s left join e on e.id = s.id, num
+"""
+
+
 def _typed_field(name: str, typ: str) -> Column:
     raw = field(name)
     if typ.startswith("decimal") or typ == "int":
