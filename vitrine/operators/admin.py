@@ -180,6 +180,43 @@ from condominiums s left join e on e.id = s.id, num
 """
 
 
+# Products after the latest admin edit per product, with cost-plus-ten promotional prices, stated in SQL.
+UPSERT_PRODUCTS_SQL = """
+with r as (
+  select distinct on (request_id) request_id, received_at, try_cast(split_part(path, '/', 5) as bigint) id,
+         case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end b
+  from api_requests where http_method = 'PUT' and regexp_full_match(path, '/api/admin/products/[^/]+')),
+e as (select distinct on (id) * from r where b is not null and id is not null
+      order by id, received_at desc, request_id desc),
+num as (select '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?' re),
+n as (
+  select p.id, e.id is not null edited, p.promotional_price old_promo,
+         case when e.id is null then p.name else json_extract_string(b, '$.name') end name,
+         case when e.id is null then p.purchase_price
+              when regexp_full_match(json_extract_string(b, '$.purchase_price'), re)
+              then cast(cast(json_extract_string(b, '$.purchase_price') as decimal(20,4)) as decimal(10,2)) end purchase_price,
+         case when e.id is null then p.sale_price
+              when regexp_full_match(json_extract_string(b, '$.sale_price'), re)
+              then cast(cast(json_extract_string(b, '$.sale_price') as decimal(20,4)) as decimal(10,2)) end sale_price,
+         case when e.id is null then p.critical_stock_level
+              when regexp_full_match(json_extract_string(b, '$.critical_stock_level'), re)
+              then cast(trunc(cast(json_extract_string(b, '$.critical_stock_level') as decimal(20,4))) as int)
+         end critical_stock_level,
+         case when e.id is null then p.category else json_extract_string(b, '$.category') end category,
+         case when e.id is null then p.promotion_start_date
+              else try_cast(nullif(json_extract_string(b, '$.promotion_start_date'), '') as timestamptz) end s,
+         case when e.id is null then p.promotion_end_date
+              else try_cast(nullif(json_extract_string(b, '$.promotion_end_date'), '') as timestamptz) end t
+  from products p left join e on e.id = p.id, num)
+select id, edited, name, purchase_price, sale_price, critical_stock_level, category, s promotion_start_date,
+       t promotion_end_date,
+       case when not edited then old_promo
+            when purchase_price > 0 and s is not null and t is not null
+            then cast(round(purchase_price * 1.10, 2) as decimal(10,2)) end promotional_price
+from n
+"""
+
+
 def _typed_field(name: str, typ: str) -> Column:
     raw = field(name)
     if typ.startswith("decimal") or typ == "int":
