@@ -150,3 +150,22 @@ def test_lookups_by_each_key(spark):
     emails = spark.createDataFrame([("p2@ex.io",), ("P2@ex.io",)], "email string")
     got = {r.email: (r.found, r.id) for r in lookup_users_by(users, emails, "email").collect()}
     assert got == {"p2@ex.io": (True, 2), "P2@ex.io": (False, None)}
+
+
+def test_email_changes_free_addresses_in_request_order(spark):
+    from vitrine.operators import signup
+    # made-up profile edits: 2 takes 1's address only after 1 moved away; 3 asks too late
+    reqs = [_req(1, "PUT", "/api/auth/me", 1, {"name": "Um", "email": "p2@ex.io"}, user=1),
+            _req(2, "PUT", "/api/auth/me", 2, {"name": "Dois", "email": "p1@ex.io"}, user=2),
+            _req(3, "PUT", "/api/auth/me", 3, {"name": "Um", "email": "novo@ex.io"}, user=1),
+            _req(4, "PUT", "/api/auth/me", 4, {"name": "Dois", "email": "p1@ex.io"}, user=2),
+            _req(5, "PUT", "/api/auth/me", 5, {"name": "Tres", "email": "p1@ex.io"}, user=3),
+            _req(6, "PUT", "/api/auth/me", 6, {"name": "", "email": "x@ex.io"}, user=3),
+            _req(7, "PUT", "/api/auth/update-condo", 7, {"condoId": 4}, user=3),
+            _req(8, "PUT", "/api/admin/users/9/", 8, {"name": "Z"}, admin_id=1)]
+    shop = shop_of(spark, api_requests=reqs, users=[_user(1), _user(2), _user(3)])
+    got = {r.request_id: r.decision for r in signup.update_users(spark, shop).collect()}
+    assert got == {1: "email_taken", 2: "email_taken", 3: "applied", 4: "applied", 5: "email_taken",
+                   6: "missing_field", 7: "applied"}
+    users = {r.id: (r.email, r.condo_id) for r in signup.users_after_changes(shop).collect()}
+    assert users == {1: ("novo@ex.io", None), 2: ("p1@ex.io", None), 3: ("p3@ex.io", 4)}
