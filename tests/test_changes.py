@@ -169,3 +169,29 @@ def test_email_changes_free_addresses_in_request_order(spark):
                    6: "missing_field", 7: "applied"}
     users = {r.id: (r.email, r.condo_id) for r in signup.users_after_changes(shop).collect()}
     assert users == {1: ("novo@ex.io", None), 2: ("p1@ex.io", None), 3: ("p3@ex.io", 4)}
+
+
+def test_random_email_changes_equal_serial_model(spark):
+    import random
+    from vitrine.operators import signup
+    rng = random.Random(5)
+    users = [_user(i) for i in range(1, 5)]
+    # made-up profile edits
+    reqs = [_req(k, "PUT", "/api/auth/me", k, {"name": "N", "email": f"p{rng.randint(1, 5)}@ex.io"},
+                 user=rng.randint(1, 4)) for k in range(1, 30)]
+    shop = shop_of(spark, api_requests=reqs, users=users)
+    got = {r.request_id: r.decision for r in signup.update_users(spark, shop).collect()}
+    holder = {u["email"]: u["id"] for u in users}
+    want = {}
+    for q in reqs:
+        email, uid = json.loads(q["body"])["email"], q["user_id"]
+        owner = holder.get(email)
+        if owner is not None and owner != uid:
+            want[q["request_id"]] = "email_taken"
+            continue
+        for e, h in list(holder.items()):
+            if h == uid:
+                del holder[e]
+        holder[email] = uid
+        want[q["request_id"]] = "applied"
+    assert got == want
