@@ -19,26 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.ranges import with_range
-from vitrine.llm.text import mix, pieces, words_of
+from vitrine.llm.text import minima, mix, pieces, words_of
 
 WORDS, PERMUTATIONS = 5, 128
-_FACTORS = (mix(np.arange(PERMUTATIONS, dtype=np.uint64) + np.uint64(1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_SHIFTS = (mix(np.arange(PERMUTATIONS, dtype=np.uint64) + np.uint64(1000)) >> np.uint64(32)).astype(np.uint32)
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """Smallest value of every hash function over each text's word runs."""
-    runs, first = words_of(texts).windows(WORDS, short=True)
-    runs = (runs >> np.uint64(32)).astype(np.uint32)
-    full = np.flatnonzero(np.diff(first))
-    found = np.full((len(texts), PERMUTATIONS), 2**32 - 1, np.uint32)
-    if len(full):
-        held = np.empty_like(runs)
-        for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS, strict=True)):
-            np.multiply(runs, factor, out=held)
-            np.add(held, shift, out=held)
-            found[full, k] = np.minimum.reduceat(held, first[full])
-    return found
+    return minima(*words_of(texts).windows(WORDS, short=True), PERMUTATIONS)
 
 
 def fingerprints(found: np.ndarray) -> np.ndarray:

@@ -118,6 +118,23 @@ def words_of(texts: pa.Array, lower: bool = False, inside: np.ndarray = _IS_WORD
     return Words(data, begin, end, np.searchsorted(begin, at), at)
 
 
+def minima(runs: np.ndarray, first: np.ndarray, functions: int) -> np.ndarray:
+    """MinHash: the smallest value of every universal hash function over each
+    text's runs; the largest number where a text has none."""
+    number = np.arange(1, 2 * functions + 1, dtype=np.uint64)
+    factors, shifts = np.split((mix(number) >> np.uint64(32)).astype(np.uint32), 2)
+    runs = (runs >> np.uint64(32)).astype(np.uint32)
+    full = np.flatnonzero(np.diff(first))
+    found = np.full((len(first) - 1, functions), 2**32 - 1, np.uint32)
+    if len(full):
+        held = np.empty_like(runs)
+        for k in range(functions):
+            np.multiply(runs, factors[k] | np.uint32(1), out=held)
+            np.add(held, shifts[k], out=held)
+            found[full, k] = np.minimum.reduceat(held, first[full])
+    return found
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, so that the
     arrays made from a batch stay small; a longer text comes alone."""
