@@ -56,7 +56,9 @@ def _runs(*parts: np.ndarray) -> np.ndarray:
 
 
 def _key_phrases(docs: DataFrame) -> DataFrame:
-    """Key phrases by shard, with how many documents' windows have them (two or more count alike)."""
+    """Key phrases, and where they stand: twice the shard, plus one if the
+    shard has more than one place of it.  One number keeps the rows the same for
+    those who need the shard and those who count, so Spark shuffles them once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             words = words_of(batch["text"])
@@ -67,10 +69,10 @@ def _key_phrases(docs: DataFrame) -> DataFrame:
             again = _runs(place)[:-1]  # a phrase that is key to neighbouring windows counts once where it stands
             low, shard = low[again], shard[again]
             _, chosen, n = np.unique(mix(low + shard.astype(np.uint64)), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(low[chosen].view(np.int64)), pa.array(shard[chosen], pa.int32()),
-                                              pa.array(np.minimum(n, 2), pa.int32())], ["phrase", "shard", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(low[chosen].view(np.int64)), pa.array(2 * shard[chosen].astype(np.int64) + (n > 1))],
+                                             ["phrase", "held"])
 
-    return docs.select("shard", "text").mapInArrow(run, "phrase long, shard int, n int")
+    return docs.select("shard", "text").mapInArrow(run, "phrase long, held long")
 
 
 def _locate(words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -175,8 +177,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     shards = max(1, -(-docs.count() // SHARD))
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
     phrases = _key_phrases(docs).repartition("phrase")
-    often = phrases.groupBy("phrase").agg(F.sum("n").alias("times")).where("times > 1").select("phrase")
-    recurring = phrases.join(often, "phrase").select("shard", "phrase")
+    often = phrases.groupBy("phrase").agg(F.sum(F.col("held") % 2 + 1).alias("times")).where("times > 1").select("phrase")
+    recurring = phrases.join(often, "phrase").select((F.col("held") / 2).cast("int").alias("shard"), "phrase")
     found = docs.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
         _search_shard, "phrase long, doc_id long, start int, windows binary")
     places = found.repartition("phrase").sortWithinPartitions("phrase", "doc_id", "start").mapInArrow(_compare, "doc_id long, starts binary")
