@@ -223,7 +223,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     clusters = components(_by_group(_in_blocks(members, "bucket", "n"), "bucket", "marks", _alike))
     clusters = clusters.withColumnsRenamed({"node": "_id", "component": "cluster"})
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(clusters.join(sizes, "cluster"), F.col("doc_id") == F.col("_id"))
+    # A merge join at every size: whether a side is small enough to broadcast says little about the next corpus.
+    chosen = clusters.join(sizes, "cluster").hint("merge")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, F.col("doc_id") == F.col("_id"))
     linked = components(_by_group(_in_blocks(_sets(texts), "cluster", "n"), "cluster", "runs", _tree_links))
     named = firsts.select("n_shingles", "content", F.col("doc_id").alias("node")).join(linked, "node", "left")
     named = named.select("n_shingles", "content", F.coalesce("component", "node").alias("_component"))
