@@ -78,7 +78,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     pairs = bands.join(firsts, ["band", "value"]).where("doc_id > like").select("doc_id", "like").distinct()
     sets = pairs.join(_run_sets(docs, "own"), "doc_id").join(_run_sets(docs, "other").withColumnRenamed("doc_id", "like"), "like")
     shared = F.size(F.array_intersect("own", "other"))
-    return (sets.withColumn("jaccard", shared / (F.size("own") + F.size("other") - shared))
+    return (sets.withColumn("jaccard", F.try_divide(shared, F.size("own") + F.size("other") - shared))
             .where(F.col("jaccard") >= similarity).select("doc_id", "like", "jaccard"))
 
 

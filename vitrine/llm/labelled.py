@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> pa.Table:
-    """Text, lang and label of at most ``rows`` labelled documents, half of
-    each class where there are enough, with each row's weight: how many labelled
-    documents of its class it stands for.  Null labels are left out."""
-    order = F.xxhash64("doc_id")
-    chosen = None
+Model = TypeVar("Model")
+_COLUMNS = pa.schema([("text", pa.string()), ("lang", pa.string()), ("label", pa.int32()), ("weight", pa.float64())])
+
+
+def fit(docs: DataFrame, labels: DataFrame, label: str, rows: int, learn: Callable[[pa.Table], Model]) -> Model:
+    """What ``learn`` makes, in one task, of at most ``rows`` labelled documents.
+
+    Half of them come from each class where there are enough, in an order that
+    says nothing about them.  The table has text, lang, label, and how many
+    labelled documents of its class a row stands for.  Null labels are left out."""
+    order, chosen = F.xxhash64("doc_id"), []
     for value, n in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect():
         part = labels.where(F.col(label) == value).orderBy(order, "doc_id").limit(rows // 2)
-        part = part.select(F.col("doc_id").alias("_id"), F.lit(value).alias("label"), F.lit(max(1.0, n / (rows // 2))).alias("weight"))
-        chosen = part if chosen is None else chosen.unionAll(part)
-    if chosen is None:
-        return pa.table({"text": pa.array([], pa.string()), "lang": pa.array([], pa.string()), "label": pa.array([], pa.int32()), "weight": pa.array([], pa.float64())})
+        chosen.append(part.select(F.col("doc_id").alias("_id"), F.lit(value).cast("int").alias("label"),
+                                  F.lit(max(1.0, n / (rows // 2))).alias("weight")))
+    if not chosen:
+        return learn(_COLUMNS.empty_table())
     # At most ``rows`` ids, so they can be sent to every task.
-    found = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    return found.orderBy(order, "doc_id").select("text", "lang", "label", "weight").toArrow()
+    found = docs.join(F.broadcast(reduce(DataFrame.unionAll, chosen)), F.col("doc_id") == F.col("_id"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch.select(_COLUMNS.names).cast(_COLUMNS) for batch in batches]
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(learn(pa.Table.from_batches(held, _COLUMNS)))]})
+
+    found = found.coalesce(1).sortWithinPartitions(order, "doc_id").select(*_COLUMNS.names)
+    return pickle.loads(found.mapInArrow(run, "model binary").collect()[0][0])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

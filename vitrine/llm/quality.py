@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.llm.labelled import calibrate, sample, sigmoid
+from vitrine.llm.labelled import calibrate, fit, sigmoid
 from vitrine.llm.text import BLANKS, Words, mix, pieces, words_of
 
 #: Bits of the hashed features, of each of the three kinds.
@@ -109,29 +109,44 @@ class Regression:
         return sigmoid(self.raw(features(words)) * self.scale[0] + self.scale[1])
 
 
+def _parts(found: pa.Table) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """Features of a table, in pieces to save memory."""
+    return [features(words_of(batch["text"])) for batch in pieces(found.to_batches(), "text")]
+
+
+def _raw(model: Regression, parts: list[list[tuple[np.ndarray, np.ndarray]]]) -> np.ndarray:
+    return np.concatenate([model.raw(kinds) for kinds in parts])
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = ROWS, rounds: int = 60, rate: float = 0.5) -> Regression:
     """Learns ``labels.quality`` from at most ``rows`` documents by steps of adaptive size."""
-    found = sample(docs, labels, "quality", rows)
+    return fit(docs, labels, "quality", rows, lambda found: _train(found, rounds, rate))
+
+
+def _train(found: pa.Table, rounds: int, rate: float) -> Regression:
     label, weight = found["label"].to_numpy().astype(int), found["weight"].to_numpy()
     model = Regression(np.zeros((KINDS, (1 << BITS) + 1), np.float32))
     kept_out = np.arange(len(label)) % 4 == 0  # for calibration; the rows are in random order
     if len(np.unique(label[kept_out])) < 2 or len(np.unique(label[~kept_out])) < 2:
         return model
-    kinds = features(words_of(found["text"].filter(pa.array(~kept_out))))
+    parts = _parts(found.filter(pa.array(~kept_out)))
     goal = label[~kept_out]
     share = np.where(goal == 1, 0.5 / goal.mean(), 0.5 / (1 - goal.mean())) / len(goal)
     past = np.full_like(model.weights, 1e-8)
     for _ in range(rounds):
-        error = share * (sigmoid(model.raw(kinds)) - goal)
+        error = share * (sigmoid(_raw(model, parts)) - goal)
+        slope, done = np.zeros(model.weights.shape), 0
+        for kinds in parts:
+            texts = len(kinds[0][1]) - 1
+            for k, (ids, first) in enumerate(kinds):
+                size = np.diff(first)
+                slope[k] += np.bincount(ids, np.repeat(error[done:done + texts] / np.maximum(size, 1), size), minlength=(1 << BITS) + 1)
+            done += texts
+        past += slope**2
         model.constant -= rate * error.sum()
-        for k, (ids, first) in enumerate(kinds):
-            size = np.diff(first)
-            slope = np.bincount(ids, np.repeat(error / np.maximum(size, 1), size), minlength=(1 << BITS) + 1)
-            past[k] += slope**2
-            model.weights[k] -= rate * slope / np.sqrt(past[k])
-            model.weights[k, -1] = 0
-    rest = words_of(found["text"].filter(pa.array(kept_out)))
-    model.scale = calibrate(model.raw(features(rest)), label[kept_out], weight[kept_out])
+        model.weights -= rate * slope / np.sqrt(past)
+        model.weights[:, -1] = 0
+    model.scale = calibrate(_raw(model, _parts(found.filter(pa.array(kept_out)))), label[kept_out], weight[kept_out])
     model.trained = True
     return model
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.labelled import calibrate, sample, sigmoid
+from vitrine.llm.labelled import calibrate, fit, sigmoid
 from vitrine.llm.text import LETTERS, mix, pieces, words_of
 
 BITS, SIZE, FILTERS, WIDTHS = 18, 8, 12, (1, 2, 3)
@@ -50,6 +50,15 @@ def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids, first
 
 
+def _all_ids(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """word_ids of a whole table, made in pieces to save memory."""
+    parts = [word_ids(batch["text"]) for batch in pieces(found.to_batches(), "text")]
+    size = np.cumsum([0, *(first[-1] for _, first in parts)])
+    first = [first[:-1] + at for (_, first), at in zip(parts, size, strict=False)]
+    tail = np.full((max(WIDTHS), 1 + len(STEMS)), PADDING, np.int32)
+    return np.concatenate([*(ids[:first[-1]] for ids, first in parts), tail]), np.concatenate([*first, size[-1:]])
+
+
 @dataclass
 class Classifier:
     words: np.ndarray            #: embedding of each hash; that of padding is zero
@@ -159,9 +168,12 @@ def _best_threshold(score: np.ndarray, label: np.ndarray, weight: np.ndarray) ->
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = ROWS, rounds: int = 8, rate: float = 0.05) -> Classifier:
     """Learns ``labels.toxic`` from at most ``rows`` documents, half of them toxic if there are enough."""
-    found = sample(docs, labels, "toxic", rows)
+    return fit(docs, labels, "toxic", rows, lambda found: _train(found, rounds, rate))
+
+
+def _train(found: pa.Table, rounds: int, rate: float) -> Classifier:
     label, weight = found["label"].to_numpy().astype(int), found["weight"].to_numpy()
-    ids, first = word_ids(found["text"])
+    ids, first = _all_ids(found)
     if len(np.unique(label)) < 2:
         model = _start(ids, first, label)
         model.output[:] = 0
@@ -170,11 +182,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = ROWS, rounds: int = 8,
     if len(np.unique(label[kept_out])) < 2 or len(np.unique(label[~kept_out])) < 2:
         kept_out[:] = True
     own = np.flatnonzero(~kept_out) if not kept_out.all() else np.arange(len(label))
-    ids, first = word_ids(found["text"].take(pa.array(own)))
+    ids, first = _all_ids(found.take(pa.array(own)))
     model = _start(ids, first, label[own])
     _learn(model, ids, first, label[own], rounds, rate)
     rest = found.filter(pa.array(kept_out))
-    raw, label, weight = model.raw(rest["text"]), label[kept_out], weight[kept_out]
+    raw = np.concatenate([model.raw(batch["text"]) for batch in pieces(rest.to_batches(), "text")])
+    label, weight = label[kept_out], weight[kept_out]
     model.scale = calibrate(raw, label, weight)
     score, lang = model.score(rest["text"]), np.array(rest["lang"].to_pylist(), object)
     model.thresholds = {None: _best_threshold(score, label, weight)}
