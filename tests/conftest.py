@@ -1,14 +1,9 @@
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from vitrine.sources.tables import Shop, schema_of
-
-UTC = dt.timezone.utc
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -29,22 +24,3 @@ def spark():
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def table(spark, name, rows):
-    """A DataFrame of ``name``'s declared schema from dicts; absent columns are null."""
-    schema = schema_of(name)
-    cols = [f.name for f in schema.fields]
-    return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema)
-
-
-def shop_of(spark, **tables):
-    """A Shop over small hand-built tables; unspecified tables are empty."""
-    from vitrine.sources.tables import TABLE_SCHEMAS
-    frames = {name: table(spark, name, tables.get(name, [])) for name in TABLE_SCHEMAS}
-    return Shop(spark, frames=frames)
-
-
-def ts(*args):
-    """A UTC timestamp as Spark returns it with the session zone set to UTC."""
-    return dt.datetime(*args)

@@ -1,7 +1,7 @@
 import json
 from decimal import Decimal as D
 
-from conftest import shop_of, ts
+from shop_frames import shop_of, ts
 from vitrine.operators import catalog, intake
 
 

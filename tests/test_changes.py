@@ -4,7 +4,7 @@ people here are made up for the tests)."""
 import json
 from decimal import Decimal as D
 
-from conftest import shop_of, ts
+from shop_frames import shop_of, ts
 from vitrine.operators import admin, intake, payments, tickets
 
 

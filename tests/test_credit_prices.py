@@ -3,7 +3,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from conftest import shop_of, ts
+from shop_frames import shop_of, ts
 from vitrine.functions.prices import psychological_price
 from vitrine.operators import catalog, credit, sales
 

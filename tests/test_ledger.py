@@ -5,7 +5,7 @@ import json
 import random
 from decimal import Decimal as D
 
-from conftest import shop_of, ts
+from shop_frames import shop_of, ts
 from vitrine.operators import checkout, signup, transfers
 
 

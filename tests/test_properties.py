@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import shop_of, ts
+from shop_frames import shop_of, ts
 from vitrine.operators import credit, payments, sales, transfers
 
 SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))

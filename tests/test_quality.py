@@ -2,7 +2,7 @@ from decimal import Decimal as D
 
 import duckdb
 
-from conftest import shop_of, ts
+from shop_frames import shop_of, ts
 from vitrine.operators import quality
 from vitrine.sources.tables import SchemaMismatch, Shop
 

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import ts
+from shop_frames import ts
 from vitrine.functions.ranking import global_position, positions_within, time_chunk
 
 
@@ -27,3 +27,10 @@ def test_global_position_equals_sort(spark):
     got = global_position(df, [F.col("name"), F.col("id")], partitions=5)
     want = sorted(rows, key=lambda r: (r[1], r[0]))
     assert {(r.id, r.position) for r in got.collect()} == {(r[0], i + 1) for i, r in enumerate(want)}
+
+
+def test_global_position_numbers_large_tables_once(spark):
+    df = spark.range(400_000).select("id", F.xxhash64("id").alias("h"), F.sha1(F.col("id").cast("string")).alias("other"))
+    got = global_position(df, [F.col("h"), F.col("id")], partitions=16)
+    n, low, high = got.where("other is not null").agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert (n, low, high) == (400_000, 1, 400_000)

@@ -3,8 +3,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from conftest import shop_of, ts
+from shop_frames import shop_of, ts
 from vitrine.functions.rules import apartment_is_valid, cpf_is_valid, email_is_valid, phone_is_valid
+from vitrine.operators import intake
 from vitrine.sources.requests import route_of, target_of
 
 
@@ -74,3 +75,14 @@ def test_bad_bodies_become_rejects(spark):
     assert got == {1: "no_items", 2: "bad_json", 3: "bad_json", 4: "no_site", 5: "no_fridge", 6: "no_cpf",
                    7: "no_token", 8: None, 9: "no_items"}
     assert [r.pos for r in rows if r.request_id == 8] == [None]
+
+
+def test_numbers_out_of_range_reject_one_cart_only(spark):
+    # Made-up carts: one has a quantity and a price that no column holds.
+    big = '{"items":[{"id":1,"name":"a","quantity":99999999999,"sale_price":1e12}],"condoId":1,"fridgeId":"F"}'
+    fine = '{"items":[{"id":1,"name":"a","quantity":1,"sale_price":2}],"condoId":1,"fridgeId":"F"}'
+    log = [dict(request_id=i, received_at=ts(2025, 7, 1), http_method="POST", path="/api/orders/pay-with-wallet", user_id=1, body=b)
+           for i, b in enumerate([big, fine])]
+    shop = shop_of(spark, api_requests=log)
+    carts = {r.request_id: r for r in intake.accepted_carts(shop).collect()}
+    assert carts[0].bad_item and not carts[1].bad_item

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.lineage import cut
+
 # Chunk value for rows whose ordering time is null and sorts first.
 _FIRST = -(2 ** 62)
 # Chunk value for rows whose ordering time is null and sorts last.
@@ -71,7 +73,8 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Written once: another evaluation would sample other range bounds.
+    ranged = cut(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     numbered = ranged.withColumn("_local", local)
     sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_n"))

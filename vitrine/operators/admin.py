@@ -220,7 +220,7 @@ from n
 def _typed_field(name: str, typ: str) -> Column:
     raw = field(name)
     if typ.startswith("decimal") or typ == "int":
-        return number(raw).cast(typ)
+        return number(raw).try_cast(typ)
     if typ == "timestamp":
         return F.when(raw != "", raw.try_cast("timestamp"))
     return raw
@@ -413,10 +413,10 @@ def withdrawals(shop: Shop) -> DataFrame:
     amount = F.when(F.col("body_ok"), number(field("amount")))
     kind = F.when(F.col("body_ok"), field("type"))
     decision = (F.when(~F.col("body_ok"), F.lit("bad_json"))
-                .when(amount.isNull() | (amount == 0), F.lit("bad_amount"))
+                .when(F.round(amount, 2).try_cast("decimal(12,2)").isNull() | (amount == 0), F.lit("bad_amount"))
                 .when(~F.coalesce(kind.isin(*WITHDRAWAL_TYPES), F.lit(False)), F.lit("bad_type"))
                 .otherwise(F.lit("accepted")))
-    return reqs.select("request_id", F.round(amount, 2).cast("decimal(12,2)").alias("amount"),
+    return reqs.select("request_id", F.round(amount, 2).try_cast("decimal(12,2)").alias("amount"),
                        kind.alias("type"), F.when(F.col("body_ok"), field("reason")).alias("reason"),
                        F.col("received_at").alias("created_at"), decision.alias("decision"))
 

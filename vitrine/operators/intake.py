@@ -224,46 +224,6 @@ from v where reason is not null or (method = 'card' and json_array_length(items)
 """
 
 
-# Sign-up requests labelled with their first failed rule, stated in SQL.
-VALIDATE_REGISTRATIONS_SQL = r"""
-with r as (
-  select distinct on (request_id) request_id,
-         case when coalesce(json_type(case when json_valid(body) then body end) = 'OBJECT', false) then body end b
-  from api_requests where http_method = 'POST' and path = '/api/auth/register'),
-f as (
-  select request_id, b, json_extract_string(b, '$.cpf') cpf, json_extract_string(b, '$.email') email,
-         json_extract_string(b, '$.phone_number') phone, json_extract_string(b, '$.apartment') apt,
-         regexp_replace(json_extract_string(b, '$.cpf'), '[^0-9]', '', 'g') d
-  from r),
-g as (
-  select *,
-         list_bool_or(list_transform(['name', 'cpf', 'email', 'password', 'birth_date', 'condo_id', 'apartment',
-                                      'phone_number'],
-           lambda k: coalesce(json_extract_string(b, '$.' || k), '') in ('', 'false')
-                     or coalesce(try_cast(case when regexp_full_match(json_extract_string(b, '$.' || k),
-                                   '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                                   then json_extract_string(b, '$.' || k) end as double) = 0, false))) missing,
-         length(d) = 11 and d <> repeat(left(d, 1), 11)
-           and (list_sum(list_transform(range(9), lambda i: cast(d[i + 1] as int) * (10 - i))) * 10 % 11 % 10)
-               = cast(d[10] as int)
-           and (list_sum(list_transform(range(10), lambda i: cast(d[i + 1] as int) * (11 - i))) * 10 % 11 % 10)
-               = cast(d[11] as int) cpf_ok
-  from f)
-select request_id, cpf, email,
-       case when b is null then 'bad_json'
-            when missing then 'missing_field'
-            when not coalesce(cpf_ok, false) then 'cpf'
-            when not regexp_matches(lower(email),
-              '^(([^<>()\[\]\\.,;:\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}@"]+(\.[^<>()\[\]\\.,;:\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}@"]+)*)|(".+"))@((\[[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\])|(([a-zA-Z\-0-9]+\.)+[a-zA-Z]{2,}))\z')
-              then 'email'
-            when not regexp_matches(phone,
-              '^(?:(?:\+|00)?(55)[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]?)?(?:\(?([1-9][0-9])\)?[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]?)?(?:((?:9[0-9]|[2-9])[0-9]{3})-?([0-9]{4}))\z')
-              then 'phone'
-            when not regexp_matches(apt, '(?i)bloco[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}][A-Za-z0-9_]+[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]-[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]apto[\t\n\x0B\f\r \x{00a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}][0-9]+') then 'apartment'
-       end reason
-from g
-"""
-
 # Totals and descriptions of accepted carts with lines, stated in SQL.
 CART_SUMMARIES_SQL = """
 with lines as (""" + INGEST_CARTS_SQL + """),
@@ -360,15 +320,15 @@ def cart_lines(shop: Shop) -> DataFrame:
     items = F.when(F.col("reject_reason").isNull(), F.from_json(field("items"), "array<string>"))
     exploded = reqs.select(
         "request_id", "received_at", "user_id", "method", "reject_reason",
-        number(field("condoId")).cast("bigint").alias("condo_id"),
+        number(field("condoId")).try_cast("bigint").alias("condo_id"),
         field("fridgeId").alias("fridge_id"),
         F.posexplode_outer(items).alias("pos", "_item"))
     item = F.col("_item")
     return (exploded
-            .withColumn("product_id", number(F.get_json_object(item, "$.id")).cast("bigint"))
+            .withColumn("product_id", number(F.get_json_object(item, "$.id")).try_cast("bigint"))
             .withColumn("product_name", F.get_json_object(item, "$.name"))
-            .withColumn("quantity", number(F.get_json_object(item, "$.quantity")).cast("int"))
-            .withColumn("sale_price", number(F.get_json_object(item, "$.sale_price")).cast("decimal(10,2)"))
+            .withColumn("quantity", number(F.get_json_object(item, "$.quantity")).try_cast("int"))
+            .withColumn("sale_price", number(F.get_json_object(item, "$.sale_price")).try_cast("decimal(10,2)"))
             .drop("_item"))
 
 
@@ -387,10 +347,11 @@ def accepted_carts(shop: Shop, methods: list[str] | None = None) -> DataFrame:
         lines = lines.where(F.col("method").isin(*methods))
     return (lines.groupBy("request_id", "received_at", "user_id", "method", "condo_id", "fridge_id")
             .agg(F.coalesce(F.sum(F.col("sale_price") * F.col("quantity")), F.lit(0))
-                 .cast("decimal(12,2)").alias("total"),
+                 .try_cast("decimal(12,2)").alias("total"),
                  F.count("pos").alias("line_count"),
                  F.max(F.col("pos").isNotNull() & (F.col("quantity").isNull()
-                                                    | F.col("sale_price").isNull())).alias("bad_item")))
+                                                    | F.col("sale_price").isNull())).alias("bad_item"))
+            .withColumn("bad_item", F.col("bad_item") | F.col("total").isNull()))
 
 
 # Longest ledger and gateway description the shop stores.
@@ -595,14 +556,15 @@ def deposit_requests(shop: Shop) -> DataFrame:
     bad_amount = (amount.isNull()
                   | ((ch == "pix") & (amount < 1))
                   | ((ch == "card") & (amount <= 0))
-                  | ((ch == "admin") & (amount == 0)))
+                  | ((ch == "admin") & (amount == 0))
+                  | F.round(amount, 2).try_cast("decimal(12,2)").isNull())
     missing_card = (ch == "card") & (blank(field("token")) | blank(field("cardholderName"))
                                      | blank(field("cardholderCpf")))
     reason = (F.when(~F.col("body_ok"), F.lit("bad_json"))
               .when(bad_amount, F.lit("bad_amount"))
               .when(missing_card, F.lit("missing_card")))
     return reqs.select("request_id", "received_at", "channel", "user_id", "admin_id",
-                       F.round(amount, 2).cast("decimal(12,2)").alias("amount"),
+                       F.round(amount, 2).try_cast("decimal(12,2)").alias("amount"),
                        reason.alias("reason"),
                        F.when(F.col("body_ok"), field("reason")).alias("note"))
 

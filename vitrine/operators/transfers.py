@@ -30,12 +30,12 @@ def transfer_requests(shop: Shop) -> DataFrame:
            .join(users, F.col("sender_id") == F.col("_sid"), "left")
            .join(recipients, "_email", "left"))
     pre = (F.when(~F.col("body_ok"), F.lit("bad_json"))
-           .when(blank(F.col("_email")) | F.col("_raw").isNull() | (F.col("_raw") <= 0), F.lit("bad_input"))
+           .when(blank(F.col("_email")) | F.round(F.col("_raw"), 2).try_cast("decimal(12,2)").isNull() | (F.col("_raw") <= 0), F.lit("bad_input"))
            .when(F.col("_sid").isNull(), F.lit("unknown_sender"))
            .when(F.col("recipient_id").isNull(), F.lit("unknown_recipient"))
            .when(F.col("recipient_id") == F.col("sender_id"), F.lit("self_transfer")))
     return (out.withColumn("pre_reason", pre)
-            .withColumn("amount", F.round(F.col("_raw"), 2).cast("decimal(12,2)"))
+            .withColumn("amount", F.round(F.col("_raw"), 2).try_cast("decimal(12,2)"))
             .drop("_sid", "_raw", "_email"))
 
 
