@@ -9,8 +9,8 @@ from vitrine.functions.ranking import global_position
 from vitrine.functions.shape import conform
 from vitrine.sources.tables import Shop
 
-# Largest catalog that is paired with every site through a broadcast; the
-# catalog is fixed, so this bound is a guard rather than a tuning knob.
+# Largest catalog that is sent to every task to be paired with the sites; a
+# larger one is paired partition by partition.
 MAX_BROADCAST_CATALOG = 200_000
 
 
@@ -43,11 +43,9 @@ def inventory_by_site(spark: SparkSession, source) -> DataFrame:
     the site has no stock row; numbered per site by product name, then id."""
     shop = Shop.at(spark, source)
     catalog = shop.products.select(F.col("id").alias("product_id"), "name")
-    size = catalog.count()
-    if size > MAX_BROADCAST_CATALOG:
-        raise ValueError(f"catalog of {size} products is too large to pair with every site")
+    small = catalog.count() <= MAX_BROADCAST_CATALOG
     sites = shop.condominiums.select(F.col("id").alias("condo_id"))
-    pairs = sites.crossJoin(F.broadcast(catalog))
+    pairs = sites.crossJoin(F.broadcast(catalog) if small else catalog.hint("shuffle_replicate_nl"))
     stock = shop.inventory.select("condo_id", "product_id", "quantity")
     out = (pairs.join(stock, ["condo_id", "product_id"], "left")
            .withColumn("quantity", F.coalesce("quantity", F.lit(0)))

@@ -2,13 +2,13 @@
 of every table.
 
 The change jobs are applied subject by subject, each on the result of the
-previous: admin site and product edits and deletions, stock counts, sign-ups
-and profile changes, block toggles, checkouts (orders, lines, stock,
-unlock commands), payment settlement (orders, invoices), the serial wallet
-replay (deposits, wallet carts and transfers: final balances and ledger
-rows), ticket events and new tickets, and finally the unlock queue after the
-week's polls.  Tables are written to a new folder; inputs are never
-overwritten.
+previous: admin site and product edits and deletions, stock counts, the
+serial wallet replay (deposits, wallet carts and transfers), the orders,
+lines, stock and unlock commands of the carts it accepted, payment settlement
+(orders, invoices), ledger rows, sign-ups and profile changes, block toggles,
+ticket events and new tickets, and finally the unlock queue after the week's
+polls.  A balance changes by exactly what its new ledger rows say.  Tables are
+written to a new folder; inputs are never overwritten.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.ids import max_id, new_ids
 from vitrine.functions.lineage import cut
+from vitrine.functions.ranking import global_position
 from vitrine.operators import admin, checkout, devices, notices, payments, signup, tickets, transfers
+from vitrine.operators.checkout import LEDGER_SLOTS
 from vitrine.operators.intake import routed_payments
-from vitrine.operators.wallet import TRANSFER_OUT_PREFIX
+from vitrine.operators.wallet import TRANSFER_OUT_PREFIX, ledger_net
 from vitrine.sources.sinks import write_tables
 from vitrine.sources.tables import TABLE_SCHEMAS, Shop, schema_of
 from vitrine.streaming.common import work_folder
@@ -47,12 +49,16 @@ def replay_tables(shop: Shop) -> dict[str, DataFrame]:
 
     counted = admin.inventory_after_counts(shop)
     inv_base = max_id(shop.inventory)
-    counted = counted.withColumn("id", F.coalesce(F.col("id"), new_ids(
-        inv_base, F.xxhash64("condo_id", "product_id").bitwiseAND(F.lit((1 << 40) - 1)))))
+    inserted = global_position(counted.where(F.col("id").isNull()), [F.col("condo_id"), F.col("product_id")])
+    counted = counted.where(F.col("id").isNotNull()).unionByName(
+        inserted.withColumn("id", F.lit(inv_base) + F.col("position")).drop("position"))
     counted = (counted.join(out["condominiums"].select(F.col("id").alias("condo_id")), "condo_id", "left_semi")
                .join(out["products"].select(F.col("id").alias("product_id")), "product_id", "left_semi"))
 
-    effects = checkout.checkout_effects(shop.with_tables(inventory=_declared(counted, "inventory")))
+    # One set of decisions stands behind balances, ledger, orders, stock and unlock commands.
+    replay = cut(transfers.apply_wallet_events(shop.spark, shop).where(F.col("decision") == "accepted"))
+    effects = checkout.checkout_effects(shop.with_tables(inventory=_declared(counted, "inventory")),
+                                        replay.where(F.col("kind") == "cart").select("request_id"))
     routed = routed_payments(shop)
     settle = payments.order_settlements(routed, effects["shop_orders"]).where(F.col("outcome") == "settled")
     settled_ids = settle.select(F.col("order_id").alias("id"), F.col("payment_id").alias("_gw"))
@@ -65,58 +71,59 @@ def replay_tables(shop: Shop) -> dict[str, DataFrame]:
             .join(effects["shop_orders"].select(F.col("id").alias("order_id"), "condo_id"), "order_id"))
     out["inventory"] = _declared(checkout.deplete(effects["inventory"], checkout.sold_quantities(sold)), "inventory")
 
-    users = signup.users_after_changes(shop)
-    toggled = admin.toggled_users(shop).select(F.col("user_id").alias("id"), "is_active_after")
-    users = (users.join(toggled, "id", "left")
-             .withColumn("is_active", F.when(F.col("is_active_after").isNotNull(), F.col("is_active_after"))
-                         .otherwise(F.col("is_active"))))
-    replay = cut(transfers.apply_wallet_events(shop.spark, shop))
-    final = (replay.where(F.col("balance_after").isNotNull())
-             .join(shop.api_requests.select("request_id", "received_at").dropDuplicates(["request_id"]),
-                   "request_id", "left")
-             .groupBy("user_id").agg(F.max_by("balance_after", F.struct("received_at", "request_id"))
-                                     .alias("_bal")))
-    credit_after = effects["users"].select("id", F.col("credit_used").alias("_credit"))
-    payers = (payments.invoice_payments(routed, shop.users).where(F.col("settles"))
-              .select(F.col("user_id").alias("id"), F.lit(True).alias("_paid")))
-    users = (users.join(final.withColumnRenamed("user_id", "id"), "id", "left")
-             .join(credit_after, "id", "left").join(payers, "id", "left")
-             .withColumn("wallet_balance", F.coalesce(F.col("_bal"), F.col("wallet_balance")))
-             .withColumn("credit_used", F.when(F.col("_paid"), F.lit(0)).otherwise(F.col("_credit"))))
-    decisions = cut(signup.registration_decisions(shop))
-    newcomers = signup.new_residents(shop, decisions).drop("source_request_id")
-    out["users"] = _declared(users, "users").unionByName(_declared(newcomers, "users"))
-
-    led_base = max_id(effects["wallet_transactions"])
+    led_base = max_id(shop.wallet_transactions)
     deposits = payments.applied_deposits(shop)
     dep_rows = deposits.select(
-        new_ids(led_base, F.col("request_id"), 4, 0).alias("id"), "user_id", F.lit("deposit").alias("type"),
+        new_ids(led_base, F.col("request_id"), LEDGER_SLOTS, 1).alias("id"), "user_id",
+        F.lit("deposit").alias("type"),
         F.col("amount").cast("decimal(10,2)").alias("amount"), F.lit(None).cast("bigint").alias("related_order_id"),
         F.when(F.col("channel") == "pix", F.lit(PIX_DEPOSIT_DESCRIPTION))
         .otherwise(F.coalesce(F.nullif(F.col("note"), F.lit("")), F.lit(ADMIN_DEPOSIT_DEFAULT))).alias("description"),
         F.col("payment_id").alias("payment_gateway_id"), F.col("received_at").alias("created_at"))
-    accepted_moves = replay.where((F.col("kind") == "transfer") & (F.col("decision") == "accepted")).select("request_id")
+    accepted_moves = replay.where(F.col("kind") == "transfer").select("request_id")
     moved = transfers.transfer_requests(shop).join(accepted_moves, "request_id")
     names = shop.users.select(F.col("id").alias("_uid"), F.col("name").alias("_name"))
     legs = (moved.join(names.withColumnRenamed("_uid", "recipient_id").withColumnRenamed("_name", "_to"),
                        "recipient_id")
             .join(names.withColumnRenamed("_uid", "sender_id").withColumnRenamed("_name", "_from"), "sender_id"))
-    out_rows = legs.select(new_ids(led_base, F.col("request_id"), 4, 1).alias("id"), F.col("sender_id").alias("user_id"),
+    out_rows = legs.select(new_ids(led_base, F.col("request_id"), LEDGER_SLOTS, 2).alias("id"),
+                           F.col("sender_id").alias("user_id"),
                            F.lit("transfer_out").alias("type"), F.col("amount").cast("decimal(10,2)").alias("amount"),
                            F.lit(None).cast("bigint").alias("related_order_id"),
                            F.concat(F.lit(TRANSFER_OUT_PREFIX), F.col("_to")).alias("description"),
                            F.lit(None).cast("string").alias("payment_gateway_id"),
                            F.col("received_at").alias("created_at"))
-    in_rows = legs.select(new_ids(led_base, F.col("request_id"), 4, 2).alias("id"), F.col("recipient_id").alias("user_id"),
+    in_rows = legs.select(new_ids(led_base, F.col("request_id"), LEDGER_SLOTS, 3).alias("id"),
+                          F.col("recipient_id").alias("user_id"),
                           F.lit("transfer_in").alias("type"), F.col("amount").cast("decimal(10,2)").alias("amount"),
                           F.lit(None).cast("bigint").alias("related_order_id"),
                           F.concat(F.lit(TRANSFER_IN_PREFIX), F.col("_from")).alias("description"),
                           F.lit(None).cast("string").alias("payment_gateway_id"),
                           F.col("received_at").alias("created_at"))
-    out["wallet_transactions"] = (_declared(effects["wallet_transactions"], "wallet_transactions")
-                                  .unionByName(_declared(dep_rows, "wallet_transactions"))
-                                  .unionByName(_declared(out_rows, "wallet_transactions"))
-                                  .unionByName(_declared(in_rows, "wallet_transactions")))
+    purchases = effects["wallet_transactions"].where(F.col("id") > led_base)
+    entries = _declared(purchases, "wallet_transactions")
+    for rows in (dep_rows, out_rows, in_rows):
+        entries = entries.unionByName(_declared(rows, "wallet_transactions"))
+    entries = cut(entries)
+    out["wallet_transactions"] = _declared(shop.wallet_transactions, "wallet_transactions").unionByName(entries)
+
+    users = signup.users_after_changes(shop)
+    toggled = admin.toggled_users(shop).select(F.col("user_id").alias("id"), "is_active_after")
+    users = (users.join(toggled, "id", "left")
+             .withColumn("is_active", F.when(F.col("is_active_after").isNotNull(), F.col("is_active_after"))
+                         .otherwise(F.col("is_active"))))
+    moved_money = ledger_net(entries).select(F.col("user_id").alias("id"), F.col("ledger_net").alias("_net"))
+    credit_after = effects["users"].select("id", F.col("credit_used").alias("_credit"))
+    payers = (payments.invoice_payments(routed, shop.users).where(F.col("settles"))
+              .select(F.col("user_id").alias("id"), F.lit(True).alias("_paid")))
+    users = (users.join(moved_money, "id", "left")
+             .join(credit_after, "id", "left").join(payers, "id", "left")
+             .withColumn("wallet_balance", F.when(F.col("_net").isNull(), F.col("wallet_balance"))
+                         .otherwise(F.coalesce("wallet_balance", F.lit(0)) + F.col("_net")))
+             .withColumn("credit_used", F.when(F.col("_paid"), F.lit(0)).otherwise(F.col("_credit"))))
+    decisions = cut(signup.registration_decisions(shop))
+    newcomers = signup.new_residents(shop, decisions).drop("source_request_id")
+    out["users"] = _declared(users, "users").unionByName(_declared(newcomers, "users"))
 
     paid = payments.settled_invoices(routed, shop.users, shop.credit_invoices).select(
         F.col("invoice_id").alias("id"), F.col("paid_at").alias("_at"), F.col("related_payment_ref").alias("_ref"))
@@ -134,7 +141,10 @@ def replay_tables(shop: Shop) -> dict[str, DataFrame]:
         "message", "is_read", F.lit(None).cast("timestamp").alias("read_at"), "created_at")
     out["user_tickets"] = (_declared(tickets.ticket_events_applied(shop), "user_tickets")
                            .unionByName(_declared(fresh, "user_tickets")))
-    _, pending = devices.match_polls(effects["unlock_commands"], devices.poll_requests(shop))
+    # A settled PIX order opens its fridge when its payment is notified.
+    opened = settle.select(new_ids(max_id(shop.unlock_commands), F.col("request_id")).alias("id"),
+                           F.col("_fridge").alias("fridge_id"), F.col("received_at").alias("created_at"))
+    _, pending = devices.match_polls(effects["unlock_commands"].unionByName(opened), devices.poll_requests(shop))
     out["unlock_commands"] = _declared(pending, "unlock_commands")
     out["gateway_payments"] = shop.gateway_payments
     out["api_requests"] = shop.api_requests
