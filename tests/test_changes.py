@@ -195,3 +195,15 @@ def test_random_email_changes_equal_serial_model(spark):
         holder[email] = uid
         want[q["request_id"]] = "applied"
     assert got == want
+
+
+def test_bodies_are_read_whole_and_items_must_be_a_list(spark):
+    cart = {"items": [{"id": 1, "quantity": 2, "sale_price": 3}], "condoId": 1, "fridgeId": "F"}
+    text = json.dumps(cart)
+    bodies = [text, text + " \n", text + " more", text + "}", text + "]", text + ", {}", text + ', "a": 1',
+              json.dumps(cart | {"items": json.dumps(cart["items"])}), json.dumps(cart | {"items": {"id": 1}})]
+    reqs = [_req(k, "POST", "/api/orders/pay-with-wallet", k, body, user=1) for k, body in enumerate(bodies)]
+    got = {r.request_id: (r.reject_reason, r.product_id, r.quantity)
+           for r in intake.ingest_carts(spark, shop_of(spark, api_requests=reqs)).collect()}
+    read, bad, none = (None, 1, 2), ("bad_json", None, None), ("no_items", None, None)
+    assert got == dict(enumerate([read, read, bad, bad, bad, bad, bad, none, none]))

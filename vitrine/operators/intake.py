@@ -295,10 +295,14 @@ def checkout_requests(shop: Shop) -> DataFrame:
             .withColumn("body_ok", body_status(F.col("body")) == "ok"))
 
 
+def _cart_items() -> Column:
+    """JSON texts of a cart's items; null unless they are a JSON list."""
+    return F.from_json("body", "items array<string>")["items"]
+
+
 def cart_reject_reason(method: Column) -> Column:
     """First failed checkout rule of a request, or null."""
-    items_json = field("items")
-    items = F.from_json(items_json, "array<string>")
+    items = _cart_items()
     no_items = items.isNull() | ((F.size(items) == 0) & (method != "card"))
     no_cpf = (method.isin("pix", "card")
               & (blank(field("user")) | blank(field("user.cpf"))))
@@ -317,7 +321,7 @@ def cart_lines(shop: Shop) -> DataFrame:
     row with no item for an accepted empty card cart.  Also carries
     ``received_at`` for ordering."""
     reqs = checkout_requests(shop).withColumn("reject_reason", cart_reject_reason(F.col("method")))
-    items = F.when(F.col("reject_reason").isNull(), F.from_json(field("items"), "array<string>"))
+    items = F.when(F.col("reject_reason").isNull(), _cart_items())
     exploded = reqs.select(
         "request_id", "received_at", "user_id", "method", "reject_reason",
         number(field("condoId")).try_cast("bigint").alias("condo_id"),

@@ -44,9 +44,14 @@ def target_of(path: Column) -> Column:
 
 
 def body_status(body: Column) -> Column:
-    """'ok' for a JSON object, 'none' for no body, 'bad_json' otherwise."""
+    """'ok' for a JSON object, 'none' for no body, 'bad_json' otherwise.
+
+    JSON functions stop reading where the first value ends.  Put inside a list
+    and inside an object, a body is only valid if nothing follows that value."""
+    in_list = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
     return (F.when(body.isNull(), F.lit("none"))
-            .when(F.json_object_keys(body).isNotNull(), F.lit("ok"))
+            .when(F.json_object_keys(body).isNotNull() & in_list & in_object, F.lit("ok"))
             .otherwise(F.lit("bad_json")))
 
 
