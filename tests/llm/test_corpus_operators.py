@@ -109,6 +109,25 @@ def test_fingerprints_follow_similarity(docs, none):
     assert fingerprints.compare_edits(none).count() == 0
 
 
+@pytest.mark.parametrize("block", [jaccard_join.BLOCK, 7])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)  # 7: large bands are split into pairs of blocks
+    # A made-up family: each text changes some words of one template, so many pairs are just below or above the limit.
+    rnd, texts = random.Random(8), {}
+    for i in range(60):
+        words = [f"w{k}" for k in range(300)]
+        for k in rnd.sample(range(0, 300, 6), rnd.randint(1, 12)):
+            words[k] = f"new{i // 2 if k % 4 else i}"
+        texts[i] = " ".join(words)
+    texts |= {60: texts[3], 61: "", 62: " ", 63: None, 64: "two words", 65: "two words"}
+    sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for i, t in texts.items() if (w := (t or "").split())}
+    want = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if b < a}
+    want = {pair: j for pair, j in want.items() if j >= 0.75}
+    docs = spark.createDataFrame([*texts.items(), (None, texts[3])], "doc_id long, text string")
+    got = {(r["doc_id"], r["like"]): r["jaccard"] for r in fingerprints.near_copies(docs).collect()}
+    assert got == pytest.approx(want) and 100 < len(want) < 1700
+
+
 def _linked(texts):
     sets = {}
     for i, text in texts.items():

@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.jaccard_join import in_blocks
 from vitrine.llm.ranges import with_range
 from vitrine.llm.text import minima, mix, pieces, words_of
 
@@ -57,29 +59,54 @@ def fingerprint(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint string, bands array<long>")
 
 
-def _run_sets(docs: DataFrame, name: str) -> DataFrame:
+def _run_sets(docs: DataFrame) -> DataFrame:
     """The set of word runs of each text, as hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             runs, first = words_of(batch["text"]).windows(WORDS, short=True)
             sets = [np.unique(runs[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", name])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "runs"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {name} array<long>")
+    return docs.mapInArrow(run, "doc_id long, runs array<long>")
+
+
+def _similar_pairs(group: pa.Table, similarity: float) -> pa.Table:
+    """All pairs of a group that are similar enough, the later document first."""
+    group = group.take(pc.sort_indices(group["doc_id"]))
+    ids, sets = group["doc_id"].to_numpy(), group["runs"].combine_chunks()
+    size = pc.list_value_length(sets).to_numpy()
+    first = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+    names, runs = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    own, found = np.zeros(len(names), bool), [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for k in range(1, len(ids)):
+        own[runs[first[k]:first[k + 1]]] = True
+        shared = np.add.reduceat(own[runs[:first[k]]], first[:k], dtype=np.int64)
+        own[runs[first[k]:first[k + 1]]] = False
+        jaccard = shared / (size[:k] + size[k] - shared)
+        near = np.flatnonzero((jaccard >= similarity) & (ids[:k] < ids[k]))
+        found.append((np.full(len(near), ids[k]), ids[near], jaccard[near]))
+    return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], ["doc_id", "like", "jaccard"])
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """Documents that are near copies of an earlier one: doc_id, ``like`` and
-    their exact ``jaccard``.  Each document is compared with the first document
-    of every signature band that it shares, so a band of any size gives one
-    candidate per document.  Texts without words have no copies."""
-    bands = fingerprint(docs).select("doc_id", F.posexplode("bands").alias("band", "value"))
-    firsts = bands.groupBy("band", "value").agg(F.min("doc_id").alias("like"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.join(firsts, ["band", "value"]).where("doc_id > like").select("doc_id", "like").distinct()
-    sets = pairs.join(_run_sets(docs, "own"), "doc_id").join(_run_sets(docs, "other").withColumnRenamed("doc_id", "like"), "like")
-    shared = F.size(F.array_intersect("own", "other"))
-    return (sets.withColumn("jaccard", F.try_divide(shared, F.size("own") + F.size("other") - shared))
-            .where(F.col("jaccard") >= similarity).select("doc_id", "like", "jaccard"))
+    their exact ``jaccard``, for every such pair that shares a signature band.
+    A pair at 0.75 shares none with a chance of 5 in a million.
+
+    All documents of a band are compared with each other; a large band is split
+    into blocks, and every pair of blocks is a task.  A group of n copies has
+    n * (n - 1) / 2 pairs; ``jaccard_join`` gives one row per document instead.
+    Null ids and texts without words have no copies; of rows with one id, the
+    most similar text counts."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    places = fingerprint(docs).select("doc_id", F.posexplode("bands").alias("band", "value"))
+    places = places.select("doc_id", F.xxhash64("band", "value").alias("bucket")).distinct()
+    buckets = (places.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("texts")).where("n > 1")
+               .groupBy("n", "texts").agg(F.min("bucket").alias("bucket")))  # bands of the same documents count once
+    members = in_blocks(places.join(buckets, "bucket").select("bucket", "n", "doc_id"), "bucket", "n")
+    pairs = members.join(_run_sets(docs), "doc_id").groupBy("bucket").applyInArrow(
+        lambda group: _similar_pairs(group, similarity), "doc_id long, like long, jaccard double")
+    return pairs.groupBy("doc_id", "like").agg(F.max("jaccard").alias("jaccard"))
 
 
 def _followed(docs: DataFrame) -> DataFrame:

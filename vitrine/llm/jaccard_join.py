@@ -59,7 +59,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, content long, marks binary, bands array<long>")
 
 
-def _in_blocks(rows: DataFrame, key: str, size: str) -> DataFrame:
+def in_blocks(rows: DataFrame, key: str, size: str) -> DataFrame:
     """Replaces ``key`` by the task that a row goes to: its group, or each pair
     of blocks that holds the row where the group has more than BLOCK rows."""
     n = F.ceil(F.col(size) / BLOCK)
@@ -220,13 +220,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     buckets = (places.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("texts")).where("n > 1")
                .groupBy("n", "texts").agg(F.min("bucket").alias("bucket")))  # buckets of the same texts count once
     members = places.join(buckets, "bucket").select("bucket", "n", "doc_id").join(firsts.select("doc_id", "marks"), "doc_id")
-    clusters = components(_by_group(_in_blocks(members, "bucket", "n"), "bucket", "marks", _alike))
+    clusters = components(_by_group(in_blocks(members, "bucket", "n"), "bucket", "marks", _alike))
     clusters = clusters.withColumnsRenamed({"node": "_id", "component": "cluster"})
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
     # A merge join at every size: whether a side is small enough to broadcast says little about the next corpus.
     chosen = clusters.join(sizes, "cluster").hint("merge")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, F.col("doc_id") == F.col("_id"))
-    linked = components(_by_group(_in_blocks(_sets(texts), "cluster", "n"), "cluster", "runs", _tree_links))
+    linked = components(_by_group(in_blocks(_sets(texts), "cluster", "n"), "cluster", "runs", _tree_links))
     named = firsts.select("n_shingles", "content", F.col("doc_id").alias("node")).join(linked, "node", "left")
     named = named.select("n_shingles", "content", F.coalesce("component", "node").alias("_component"))
     return (sketches.select("doc_id", "n_shingles", "content").join(named, ["n_shingles", "content"], "left")
