@@ -170,6 +170,26 @@ def test_repeats_equal_plain_search(docs, none):
     assert repeats.removal_digests(none).count() == 0
 
 
+def test_repeats_keep_rows_with_one_id_apart(spark):
+    # Made-up texts under null and repeated ids; "p" words are a passage that some of them share.
+    def some(name, n):
+        return " ".join(f"{name}{k}" for k in range(n))
+
+    shared = some("p", 25)
+    rows = [(None, some("a", 30)), (None, f"{some('b', 90)} {shared}"), (None, f"{shared} {some('c', 3)}"), (None, None), (None, "few words"),
+            (None, "few words"), (7, f"{some('d', 5)} {shared}"), (7, some("e", 40)), (7, some("e", 40)), (7, f"{some('f', 5)} {shared}"), (8, some("a", 30))]
+    left = [(r["doc_id"], (r["text"] or "").strip()) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(left) == len(rows)
+    holders = [i for i, t in left if shared in t]
+    assert holders == [None] and sum("p0 " in t for _, t in left) == 1
+    assert sorted(t.replace(shared, "").strip() for i, t in left if i is None) == sorted(
+        ["", some("a", 30), some("b", 90), some("c", 3), "few words", "few words"])
+    assert sorted(t for i, t in left if i == 7) == sorted(["", some("d", 5), some("e", 40), some("f", 5)])
+    assert [t for i, t in left if i == 8] == [""]
+    digests = repeats.removal_digests(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sum(r["n_removed"] for r in digests.collect()) == 3 * 25 + 40 + 30
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, docs, none):
     # Made-up texts: "grumble" marks toxic ones, and symbols mark bad ones.
     rnd = random.Random(4)

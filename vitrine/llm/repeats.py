@@ -1,7 +1,9 @@
 """Removes passages that an earlier document, or an earlier place, already has.
 
 A word goes if it lies in a window of 20 words that also starts earlier: in a
-document with a smaller doc_id, or before in the same one.
+document with a smaller doc_id, or before in the same one.  Every row is a
+document: rows with one doc_id are ordered by a hash of their text, and a null
+doc_id comes before all others.
 
 1. Every window is known by its key phrase, the one of its runs of eight words
    with the smallest hash.  Key phrases are counted over all documents, and
@@ -12,8 +14,8 @@ document with a smaller doc_id, or before in the same one.
 3. Windows with a located key phrase are compared: first inside the shard, then,
    for those that are first there, among all windows of the same key phrase.
 
-Null texts have no words.  Rows with one doc_id count as one document, and a
-null doc_id comes before all others.
+Rows with the same doc_id and text are searched once; all but one of them then
+lose every window.  Null texts have no words.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.text import mix, pieces, words_of
@@ -86,15 +88,10 @@ def _locate(words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.nda
     return np.array(found, np.int64) - (PHRASE - 1)
 
 
-def _later(windows: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Whether an equal window starts earlier, by document and then by place."""
-    order = np.lexsort((start, doc, windows))
-    w, d, s = windows[order], doc[order], start[order]
-    new = np.ones(len(w), bool)
-    new[1:] = w[1:] != w[:-1]
-    head = np.maximum.accumulate(np.where(new, np.arange(len(w)), 0))
-    later = np.empty(len(w), bool)
-    later[order] = (d != d[head]) | (s != s[head])
+def _later(windows: np.ndarray) -> np.ndarray:
+    """Whether an equal window comes before."""
+    later = np.ones(len(windows), bool)
+    later[np.unique(windows, return_index=True)[1]] = False
     return later
 
 
@@ -105,7 +102,7 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * step).astype(np.int32)), pa.py_buffer(data)])
 
 
-_FOUND = pa.schema([("phrase", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.binary())])
+_FOUND = pa.schema([("phrase", pa.int64()), ("doc_id", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("windows", pa.binary())])
 
 
 def _search_shard(docs: pa.Table, recurring: pa.Table) -> pa.Table:
@@ -113,6 +110,9 @@ def _search_shard(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     are settled: their rows have the start -1 and hold their places."""
     if not docs.num_rows or not recurring.num_rows:
         return _FOUND.empty_table()
+    keys = np.rec.fromarrays([docs["doc_id"].fill_null(NULL_ID).to_numpy(), docs["content"].to_numpy()], names="doc_id,content")
+    keys, rows = np.unique(keys, return_index=True)
+    docs = docs.take(pa.array(rows))  # in order, so that windows come in order too
     words = words_of(docs["text"])
     phrases, first = words.windows(PHRASE)
     known = np.isin(phrases, recurring["phrase"].to_numpy().view(np.uint64))
@@ -125,32 +125,35 @@ def _search_shard(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     windows, bounds = words.windows(WINDOW)
     low, key = _lowest(phrases, first, bounds)
     open_ = located[place[key]]
-    doc = np.repeat(docs["doc_id"].fill_null(NULL_ID).to_numpy(), np.diff(bounds))[open_]
+    doc = np.repeat(np.arange(len(keys)), np.diff(bounds))[open_]
     start = (np.arange(len(low)) - np.repeat(bounds[:-1], np.diff(bounds)))[open_].astype(np.int32)
     windows, low = windows[open_], low[open_].view(np.int64)
-    later = _later(windows, doc, start)
+    later = _later(windows)
     if not len(later):
         return _FOUND.empty_table()
     tables = []
     if later.any():
         at = _runs(doc[later])
-        own = doc[later][at[:-1]]
-        tables.append(pa.table([pa.array(own), pa.array(own), pa.array(np.full(len(own), -1, np.int32)), _packed(start[later], at)], schema=_FOUND))
+        own = keys[doc[later][at[:-1]]]
+        tables.append(pa.table([pa.array(own["doc_id"] ^ own["content"]), pa.array(own["doc_id"]), pa.array(own["content"]),
+                                pa.array(np.full(len(own), -1, np.int32)), _packed(start[later], at)], schema=_FOUND))
     doc, start, windows, low = doc[~later], start[~later], windows[~later], low[~later]
     at = _runs(doc, low, start - np.arange(len(start)))
     # With the key phrase, 48 bits of a window's hash tell it from the others.
     short = windows.view(np.uint8).reshape(-1, 8)[:, :6]
-    tables.append(pa.table([pa.array(low[at[:-1]]), pa.array(doc[at[:-1]]), pa.array(start[at[:-1]]), _packed(short, at)], schema=_FOUND))
+    own = keys[doc[at[:-1]]]
+    tables.append(pa.table([pa.array(low[at[:-1]]), pa.array(own["doc_id"]), pa.array(own["content"]), pa.array(start[at[:-1]]),
+                            _packed(short, at)], schema=_FOUND))
     return pa.concat_tables(tables)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of windows that start earlier elsewhere; rows come by phrase, document and start."""
-    held = [np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)]
+    held = [np.empty(0, np.int64), np.empty(0, np.uint64)]
     for batch in batches:
         settled = np.asarray(batch["start"]) == -1
         if settled.any():
-            yield batch.filter(pa.array(settled)).select(["doc_id", "windows"]).rename_columns(["doc_id", "starts"])
+            yield batch.filter(pa.array(settled)).select(["doc_id", "content", "windows"]).rename_columns(["doc_id", "content", "starts"])
             batch = batch.filter(pa.array(~settled))
         if not batch.num_rows:
             continue
@@ -158,40 +161,48 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = np.zeros((len(data), 8), np.uint8)
         windows[:, :6] = data
         n = np.array([len(x) // 6 for x in batch["windows"].to_pylist()])
-        phrase, doc = (np.repeat(batch[c].to_numpy(), n) for c in ("phrase", "doc_id"))
+        phrase, doc, content = (np.repeat(batch[c].to_numpy(), n) for c in ("phrase", "doc_id", "content"))
         start = (np.repeat(batch["start"].to_numpy() - (np.cumsum(n) - n), n) + np.arange(n.sum())).astype(np.int32)
         old = len(held[0])
-        parts = [np.concatenate(x) for x in zip(held, (phrase, windows.view(np.uint64)[:, 0], doc, start), strict=True)]
-        phrase, windows, doc, start = parts
-        later = _later(mix(windows + mix(phrase.view(np.uint64))), doc, start)
+        phrase, windows = (np.concatenate(x) for x in zip(held, (phrase, windows.view(np.uint64)[:, 0]), strict=True))
+        later = _later(mix(windows + mix(phrase.view(np.uint64))))
         # The first windows of the last phrase are compared with the next rows too.
-        held = [x[~later & (phrase == phrase[-1])] for x in parts]
-        doc, start = doc[old:][later[old:]], start[old:][later[old:]]
+        held = [x[~later & (phrase == phrase[-1])] for x in (phrase, windows)]
+        doc, content, start = (x[later[old:]] for x in (doc, content, start))
         if len(doc):
-            at = _runs(doc)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[at[:-1]]), _packed(start, at)], ["doc_id", "starts"])
+            at = _runs(doc, content)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[at[:-1]]), pa.array(content[at[:-1]]), _packed(start, at)], ["doc_id", "content", "starts"])
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """doc_id and ``repeats``: starts of its windows that also start earlier, as lists of 32-bit integers."""
+    """doc_id, ``content`` (a hash of the text) and ``repeats``: starts of the
+    text's windows that also start earlier, as lists of 32-bit integers."""
     shards = max(1, -(-docs.count() // SHARD))
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content"))
+    docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "content"), F.lit(shards)).cast("int"))
     phrases = _key_phrases(docs).repartition("phrase")
     often = phrases.groupBy("phrase").agg(F.sum(F.col("held") % 2 + 1).alias("times")).where("times > 1").select("phrase")
     recurring = phrases.join(often, "phrase").select((F.col("held") / 2).cast("int").alias("shard"), "phrase")
     found = docs.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
-        _search_shard, "phrase long, doc_id long, start int, windows binary")
-    places = found.repartition("phrase").sortWithinPartitions("phrase", "doc_id", "start").mapInArrow(_compare, "doc_id long, starts binary")
-    return places.groupBy("doc_id").agg(F.collect_list("starts").alias("repeats"))
+        _search_shard, "phrase long, doc_id long, content long, start int, windows binary")
+    places = found.repartition("phrase").sortWithinPartitions("phrase", "doc_id", "content", "start").mapInArrow(
+        _compare, "doc_id long, content long, starts binary")
+    return places.groupBy("doc_id", "content").agg(F.collect_list("starts").alias("repeats"))
 
 
 def _with_repeats(docs: DataFrame) -> DataFrame:
-    repeats = repeated_windows(docs).withColumnRenamed("doc_id", "_repeats_of").withColumnRenamed("repeats", "_repeats")
-    return docs.join(repeats, F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)) == F.col("_repeats_of"), "left").drop("_repeats_of")
+    """Adds ``_repeats``, and ``_again``: whether the row repeats another one's doc_id and text."""
+    repeats = repeated_windows(docs).withColumnsRenamed({"doc_id": "_id", "content": "_content", "repeats": "_repeats"})
+    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)), "_content": F.xxhash64("text")})
+    # Without an order of its own, the window takes the rows as the join leaves them.
+    before = Window.partitionBy("_id", "_content").rowsBetween(Window.unboundedPreceding, -1)
+    return keyed.join(repeats, ["_id", "_content"], "left").withColumn("_again", F.count(F.lit(1)).over(before) > 0).drop("_id", "_content")
 
 
-def _removed(n_words: int, repeats: list[bytes] | None) -> np.ndarray:
+def _removed(n_words: int, repeats: list[bytes] | None, again: bool) -> np.ndarray:
     """Which words of a text lie in a repeated window."""
+    if again:
+        return np.full(n_words, n_words >= WINDOW)
     change = np.zeros(n_words + 1, np.int64)
     if repeats:
         start = np.frombuffer(b"".join(repeats), np.int32)
@@ -208,10 +219,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             words, texts = words_of(batch["text"]), batch["text"].to_pylist()
-            for k, repeats in enumerate(batch["_repeats"].to_pylist()):
-                if repeats:
-                    a, b = words.first[k:k + 2]
-                    gone = _removed(b - a, repeats)
+            for k, (repeats, again) in enumerate(zip(batch["_repeats"].to_pylist(), batch["_again"].to_pylist(), strict=True)):
+                a, b = words.first[k:k + 2]
+                if repeats or (again and b > a):
+                    gone = _removed(b - a, repeats, again)
                     begin = np.append(words.begin[a:b], words.at[k + 1])
                     kept = np.ones(words.at[k + 1] - words.at[k], bool)
                     at = _runs(gone)
@@ -231,10 +242,11 @@ def removal_digests(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             rows = []
-            for text, repeats in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["_repeats"].to_pylist(), strict=True):
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            for text, repeats, again in zip(texts, batch["_repeats"].to_pylist(), batch["_again"].to_pylist(), strict=True):
                 words = (text or b"").split()
-                gone = _removed(len(words), repeats) if repeats else np.zeros(1, bool)
-                kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if repeats else words
+                gone = _removed(len(words), repeats, again) if repeats or again else np.zeros(1, bool)
+                kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if repeats or again else words
                 rows.append((len(words), int(gone.sum()), hashlib.sha256(b" ".join(kept)).hexdigest()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, zip(*rows, strict=True))],
                                              ["doc_id", "n_words", "n_removed", "kept_sha256"])
