@@ -5,7 +5,8 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from vitrine.operators import devices, payments
+from vitrine.operators import checkout, devices, effects, payments
+from vitrine.streaming import common
 from vitrine.streaming import payments as payment_stream
 from vitrine.streaming import unlocks as unlock_stream
 
@@ -20,29 +21,29 @@ def _split_log(src, dest, parts):
             for i in range(parts)]
 
 
-def test_streams_equal_batch_across_restart(spark, data_dir):
+def test_streams_equal_batch_in_any_order_across_restart(spark, data_dir):
+    """The log's last days arrive first, and both streams are stopped in between."""
     src = f"{data_dir}/sf0.001"
     work = tempfile.mkdtemp(prefix="run-")
-    files = _split_log(src, f"{work}/log", 4)
-    for path, part in files[:2]:
-        pq.write_table(part, path)
+    files = _split_log(src, f"{work}/log", 4)[::-1]
     pay_out, unlock_out = f"{work}/pay", f"{work}/unlock"
-    payment_stream.run_payment_stream(spark, src, log_folder=f"{work}/log", out=pay_out)
-    unlock_stream.run_unlock_stream(spark, src, log_folder=f"{work}/log", out=unlock_out)
-    # the rest of the log arrives; both jobs restart from their checkpoints
-    for path, part in files[2:]:
-        pq.write_table(part, path)
-    payment_stream.run_payment_stream(spark, src, log_folder=f"{work}/log", out=pay_out)
-    unlock_stream.run_unlock_stream(spark, src, log_folder=f"{work}/log", out=unlock_out)
+    for half in (files[:2], files[2:]):
+        for path, part in half:
+            pq.write_table(part, path)
+        payment_stream.run_payment_stream(spark, src, log_folder=f"{work}/log", out=pay_out)
+        unlock_stream.run_unlock_stream(spark, src, log_folder=f"{work}/log", out=unlock_out)
 
-    got = {tuple(r) for r in payment_stream.stream_results(spark, pay_out).select("payment_id", "route", "outcome").collect()}
-    want = {tuple(r) for r in payments.process_payment_log(spark, src).collect()}
-    assert got == want and len(got) > 0
+    def same(got, want, cols):
+        found = {tuple(r) for r in got.select(*cols).collect()}
+        assert found == {tuple(r) for r in want.select(*cols).collect()} and found
 
-    cols = ["request_id", "unlock", "command_created_at"]
-    got = {tuple(r) for r in unlock_stream.stream_results(spark, unlock_out).select(*cols).collect()}
-    want = {tuple(r) for r in devices.match_unlocks(spark, src).select(*cols).collect()}
-    assert got == want and len(got) > 0
+    same(payment_stream.stream_results(spark, pay_out), payments.process_payment_log(spark, src), ["payment_id", "route", "outcome"])
+    same(payment_stream.stream_changes(spark, pay_out), effects.payment_effects(spark, src),
+         ["payment_id", "change", "target_id", "amount", "fridge_id", "created_at"])
+    same(unlock_stream.stream_results(spark, unlock_out), devices.match_unlocks(spark, src), ["request_id", "unlock", "command_created_at"])
+    carts = common.latest(spark, f"{unlock_out}/checkouts", "request_id")
+    for method, job, after in (("wallet", checkout.wallet_checkout, "balance_after"), ("credit", checkout.credit_checkout, "credit_used_after")):
+        same(carts.where(f"method = '{method}'"), job(spark, src).withColumnRenamed(after, "balance_after"), ["request_id", "decision", "total", "balance_after"])
 
 
 def test_split_stream_counts_each_request_once(spark, data_dir):

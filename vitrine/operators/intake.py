@@ -282,15 +282,14 @@ CART_COLUMNS = ("request_id bigint, user_id bigint, method string, condo_id bigi
                 "sale_price decimal(10,2), reject_reason string")
 
 
-def checkout_requests(shop: Shop) -> DataFrame:
-    """Distinct checkout requests with their payment method."""
+def checkout_requests(shop: Shop, distinct: bool = True) -> DataFrame:
+    """Distinct checkout requests (or all, for a stream) with their payment method."""
     paths = list(CHECKOUT_ROUTES)
     method = F.lit(None).cast("string")
     for p, m in CHECKOUT_ROUTES.items():
         method = F.when(F.col("path") == p, F.lit(m)).otherwise(method)
-    return (shop.api_requests
-            .where((F.col("http_method") == "POST") & F.col("path").isin(*paths))
-            .dropDuplicates(["request_id"])
+    picked = shop.api_requests.where((F.col("http_method") == "POST") & F.col("path").isin(*paths))
+    return ((picked.dropDuplicates(["request_id"]) if distinct else picked)
             .withColumn("method", method)
             .withColumn("body_ok", body_status(F.col("body")) == "ok"))
 
@@ -358,6 +357,22 @@ def accepted_carts(shop: Shop, methods: list[str] | None = None) -> DataFrame:
             .withColumn("bad_item", F.col("bad_item") | F.col("total").isNull()))
 
 
+def streamed_carts(shop: Shop, methods: list[str]) -> DataFrame:
+    """``accepted_carts`` without line counts, for a request log that is a
+    stream: each request is summed up by itself, copies included."""
+    def value(item: Column, name: str, kind: str) -> Column:
+        return number(F.get_json_object(item, f"$.{name}")).try_cast(kind)
+
+    carts = checkout_requests(shop, distinct=False).where(F.col("method").isin(*methods))
+    carts = carts.where(cart_reject_reason(F.col("method")).isNull()).withColumn("_lines", F.transform(_cart_items(), lambda item: F.struct(
+        value(item, "quantity", "int").alias("quantity"), value(item, "sale_price", "decimal(10,2)").alias("price"))))
+    total = F.aggregate("_lines", F.lit(0).cast("decimal(38,2)"), lambda done, x: (
+        done + F.coalesce(x["price"] * x["quantity"], F.lit(0))).cast("decimal(38,2)")).try_cast("decimal(12,2)")
+    bad = F.exists("_lines", lambda x: x["quantity"].isNull() | x["price"].isNull())
+    return carts.select("request_id", "received_at", "user_id", "method", number(field("condoId")).try_cast("bigint").alias("condo_id"),
+                        field("fridgeId").alias("fridge_id"), total.alias("total"), (bad | total.isNull()).alias("bad_item"))
+
+
 # Longest ledger and gateway description the shop stores.
 MAX_TEXT = 255
 # Site label used in charge descriptions when the cart names no known site.
@@ -408,10 +423,10 @@ def validate_fridge_pairs(spark: SparkSession, source) -> DataFrame:
     return conform(out, "request_id bigint, condo_id bigint, fridge_id string, valid boolean")
 
 
-def notifications(shop: Shop) -> DataFrame:
+def notifications(shop: Shop, distinct: bool = True) -> DataFrame:
     """Payment notifications from webhook requests with the gateway's status,
-    reference and amount (one row per notification)."""
-    hooks = requests(shop, "POST", r"^/api/webhooks/mercadopago$")
+    reference and amount (one row per notification, or per copy of one)."""
+    hooks = requests(shop, "POST", r"^/api/webhooks/mercadopago$", distinct)
     body_type = F.when(F.col("body_ok"), field("type"))
     body_id = F.when(F.col("body_ok"), field("data.id"))
     kind = F.when(~blank(body_type), body_type).otherwise(F.col("query")["type"])
@@ -451,12 +466,17 @@ def route_payments_of(approved: DataFrame) -> DataFrame:
                                     "transaction_amount"),
                            F.struct("received_at", "request_id")).alias("_n"))
              .select("payment_id", "_n.*"))
+    return classified_payments(first)
+
+
+def classified_payments(notes: DataFrame) -> DataFrame:
+    """Each notification with the route of its payment and what it names."""
     ref = F.col("external_reference")
     kind = (F.when(ref.isNull(), F.lit("reject"))
             .when(ref.startswith("credit_invoice_"), F.lit("invoice"))
             .when(ref.startswith("wallet_deposit_"), F.lit("deposit"))
             .otherwise(F.lit("order")))
-    out = (first.withColumn("_kind", kind)
+    out = (notes.withColumn("_kind", kind)
            .withColumn("user_id", F.when(F.col("_kind").isin("invoice", "deposit"), reference_user(ref)))
            .withColumn("order_id", F.when(F.col("_kind") == "order", ref.try_cast("bigint"))))
     bad = (((F.col("_kind").isin("invoice", "deposit")) & F.col("user_id").isNull())

@@ -66,16 +66,18 @@ def literal_prefix(pattern: str) -> str:
     return "".join(out)
 
 
-def requests(shop: Shop, method: str, pattern: str) -> DataFrame:
+def requests(shop: Shop, method: str, pattern: str, distinct: bool = True) -> DataFrame:
     """Distinct requests with ``http_method == method`` and ``path`` matching
     the anchored regular expression ``pattern``, with ``target`` and
-    ``body_ok`` columns added."""
+    ``body_ok`` columns added.  A stream that recognises copies by itself
+    takes them all, with ``distinct`` off."""
     log = shop.api_requests
     prefix = literal_prefix(pattern)
     cond = (F.col("http_method") == method) & F.col("path").rlike(pattern)
     if prefix:
         cond = F.col("path").startswith(prefix) & cond
-    picked = log.where(cond).dropDuplicates(["request_id"])
+    picked = log.where(cond)
+    picked = picked.dropDuplicates(["request_id"]) if distinct else picked
     return (picked
             .withColumn("target", target_of(F.col("path")))
             .withColumn("body_ok", body_status(F.col("body")) == "ok"))

@@ -1,12 +1,10 @@
-"""Continuous forms of the webhook and fridge-unlock jobs.
+"""Continuous forms of the checkout, webhook and fridge-unlock jobs.
 
-Both read the request log as a file stream and process each micro-batch
-with ``foreachBatch``.  Their state lives in Parquet tables partitioned by
-batch id under an output folder: a batch reads only partitions of earlier
-batches and overwrites its own, so re-running a batch after a failure gives
-the same rows and a restart from the checkpoint neither loses nor repeats
-work.  Events within ``delay`` of the newest seen are provisional: they are
-re-decided in each batch with everything known so far, and the final
-answer for a key is its row from the latest batch.  Once the whole log has
-been consumed, the result equals the batch job over the whole log.
+They read the request log as a file stream and keep keyed state: each account's
+checkouts, each fridge's queue, and the payments that name one order or
+resident.  A row that arrives late, by any time, takes its place, and what it
+changes is decided again (``timeline``).  Changed decisions are written per
+micro-batch with a version; the last version holds.  State and progress live in
+the output folder, so a restart neither loses nor repeats work, and once the
+whole log has been consumed the result equals the batch job over the whole log.
 """

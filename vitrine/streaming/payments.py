@@ -1,96 +1,126 @@
-"""Continuous webhook processing: every approved notified payment applied
-once as it arrives, with the same outcomes as the batch job."""
+"""Continuous webhook processing: every approved payment applied once as it is notified.
+
+An order is settled by the payment notified first, and so are a resident's
+invoices.  The payments that name one order or resident are its stream state, so
+a notification that arrives late, by any time, can still win; what the earlier
+winner had changed is then taken back.  Each micro-batch writes the decisions it
+changed and what they change in the shop's tables.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
+import json
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from vitrine.functions.shape import conform
-from vitrine.functions.timez import ts_lit
-from vitrine.operators.intake import notifications, route_payments_of
-from vitrine.operators.payments import payment_outcomes
+from vitrine.operators.effects import CHANGE_COLUMNS, DECISION_COLUMNS, changes_of
+from vitrine.operators.intake import classified_payments, notifications
 from vitrine.sources.tables import Shop
-from vitrine.streaming.common import (latest_versions, read_before, request_log_stream, work_folder,
-                                      write_part)
-
-NOTE_SCHEMA = ("request_id bigint, received_at timestamp, payment_id string, status string, "
-               "external_reference string, transaction_amount decimal(10,2)")
-SETTLED_SCHEMA = "payment_id string, route string, outcome string, order_id bigint"
-RESULT_SCHEMA = "payment_id string, route string, outcome string"
+from vitrine.streaming.common import latest, request_log_stream, run_stream, work_folder, write_part
 
+# Executors may not have this package installed, so its functions are shipped by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-class PaymentStream:
-    """Per micro-batch: collect approved notifications, settle the ones older
-    than the newest seen minus ``delay`` in notification order against what
-    earlier batches settled, and re-decide the younger ones provisionally."""
-
-    def __init__(self, shop: Shop, out: str, delay: dt.timedelta):
-        self.shop = shop
-        self.out = out
-        self.delay = delay
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = [c.split(" ")[0] for c in NOTE_SCHEMA.split(", ")]
-        new = notifications(self.shop.with_tables(api_requests=batch)).where(
-            F.col("status") == "approved").select(*cols)
-        write_part(new, f"{self.out}/buffer", batch_id)
-        earlier = read_before(spark, f"{self.out}/buffer", batch_id, NOTE_SCHEMA)
-        settled = read_before(spark, f"{self.out}/settled", batch_id, SETTLED_SCHEMA)
-        notes = (earlier.unionByName(new)
-                 .join(settled.select("payment_id"), "payment_id", "left_anti"))
-        newest = notes.agg(F.max("received_at")).first()[0]
-        if newest is None:
-            return
-        horizon = ts_lit(newest - self.delay)
-        first = notes.groupBy("payment_id").agg(F.min("received_at").alias("_first"))
-        ripe = first.where(F.col("_first") <= horizon).select("payment_id")
-        ripe_notes = notes.join(ripe, "payment_id", "left_semi")
-        young_notes = notes.join(ripe, "payment_id", "left_anti")
-        now_settled = payment_outcomes(route_payments_of(ripe_notes), self.shop.users,
-                                       self._orders_after(settled))
-        write_part(now_settled.select("payment_id", "route", "outcome", "order_id"),
-                   f"{self.out}/settled", batch_id)
-        settled_all = read_before(spark, f"{self.out}/settled", batch_id + 1, SETTLED_SCHEMA)
-        provisional = payment_outcomes(route_payments_of(young_notes), self.shop.users,
-                                       self._orders_after(settled_all))
-        results = (now_settled.select("payment_id", "route", "outcome")
-                   .unionByName(provisional.select("payment_id", "route", "outcome")))
-        write_part(results, f"{self.out}/results", batch_id)
-
-    def _orders_after(self, settled: DataFrame) -> DataFrame:
-        done = settled.where(F.col("outcome") == "settled").select(
-            F.col("order_id").alias("id"), F.lit(True).alias("_done"))
-        return (self.shop.shop_orders.join(done, "id", "left")
-                .withColumn("status", F.when(F.col("_done"), F.lit("paid")).otherwise(F.col("status")))
-                .drop("_done"))
-
-
-def run_payment_stream(spark: SparkSession, source, log_folder: str | None = None,
-                       delay: dt.timedelta = dt.timedelta(hours=6), out: str | None = None,
+RESULT_SCHEMA = "payment_id string, route string, outcome string"
+_CLAIM = "claimed string, payment_id string, at bigint, request_id bigint, info string, first boolean, version bigint"
+
+
+class Claims(StatefulProcessor):
+    """Keeps each payment's earliest notification, and tells which payment of a
+    key was notified first."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.claims = handle.getValueState("claims", "version bigint, content string")
+
+    def close(self) -> None:
+        pass
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        version, text = self.claims.get() if self.claims.exists() else (0, "{}")
+        held = json.loads(text)
+        told = {payment: tuple(claim) for payment, claim in held.items()}
+        for row in rows:
+            claim = held.get(row.payment_id)
+            if claim is None or (row.at, row.request_id) < (claim[0], claim[1]):
+                held[row.payment_id] = [row.at, row.request_id, row.info, False]
+        first = min(held, key=lambda payment: held[payment][:2])
+        outcome = Row(*(c.split(" ")[0] for c in _CLAIM.split(", ")))
+        for payment, claim in held.items():
+            claim[3] = payment == first
+            if told.get(payment) != tuple(claim):
+                yield outcome(key[0], payment, *claim, version + 1)
+        self.claims.update((version + 1, json.dumps(held)))
+
+
+def payment_claims(shop: Shop) -> DataFrame:
+    """Changed decisions on the payments that a stream of requests notifies."""
+    notes = classified_payments(notifications(shop, distinct=False).where(F.col("status") == "approved"))
+    # Orders and residents are claimed by payments; other payments stand alone.
+    claimed = F.when(F.col("route") == "order", F.concat(F.lit("order "), F.col("order_id").cast("string"))) \
+        .when(F.col("route") == "invoice", F.concat(F.lit("resident "), F.col("user_id").cast("string"))) \
+        .otherwise(F.concat(F.lit("payment "), F.col("payment_id")))
+    info = "route string, user_id bigint, order_id bigint, amount decimal(10,2), reject_reason string"
+    notes = notes.select(claimed.alias("claimed"), "payment_id", F.unix_micros("received_at").alias("at"), "request_id",
+                         F.to_json(F.struct(*[c.split(" ")[0] for c in info.split(", ")])).alias("info"))
+    claims = notes.groupBy("claimed").transformWithState(Claims(), _CLAIM, "Update", "None")
+    return claims.select("payment_id", F.from_json("info", info).alias("_info"), F.timestamp_micros("at").alias("received_at"),
+                         "request_id", "first", "version").select("*", "_info.*").drop("_info")
+
+
+def _outcomes(claims: DataFrame, shop: Shop) -> DataFrame:
+    """The claims of a micro-batch with their outcome against the snapshot."""
+    users = shop.users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user"))
+    orders = shop.shop_orders.select(F.col("id").alias("order_id"), "status", "fridge_id", F.lit(True).alias("_order"))
+    outcome = (F.when(F.col("route") == "reject", F.col("reject_reason"))
+               .when(F.col("route") == "order",
+                     F.when(F.col("_order").isNull(), "unknown_order").when(F.coalesce("fridge_id", F.lit("")) == "", "no_fridge")
+                     .when((F.col("status") == "paid") | ~F.col("first"), "already_paid").otherwise("settled"))
+               .when(F.col("_user").isNull(), "unknown_user")
+               .when((F.col("route") == "deposit") & ~F.coalesce(F.col("amount") > 0, F.lit(False)), "bad_amount").otherwise("applied"))
+    out = claims.join(users, "user_id", "left").join(orders, "order_id", "left").withColumn("outcome", outcome)
+    settles = (F.col("route") == "invoice") & F.col("first")
+    return out.withColumn("settles", settles).select(*[c.split(" ")[0] for c in DECISION_COLUMNS.split(", ")], "version")
+
+
+def run_payment_stream(spark: SparkSession, source, log_folder: str | None = None, out: str | None = None,
                        pattern: str = "api_requests*.parquet", files_per_batch: int = 1) -> str:
-    """Consume the request log stream to its end; returns the output folder."""
+    """Consume what the request log holds; returns the output folder.  Another
+    run with the same folder goes on where this one ended."""
     shop = Shop.at(spark, source)
-    folder = log_folder or shop.path
     out = out or work_folder(spark, "payment-stream")
-    stream = request_log_stream(spark, folder, pattern, files_per_batch)
-    query = (stream.writeStream.foreachBatch(PaymentStream(shop, out, delay))
-             .option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+
+    def write(claims: DataFrame, number: int) -> None:
+        decisions = _outcomes(claims, shop).persist()
+        write_part(decisions, f"{out}/results", number)
+        versions = decisions.select("payment_id", "version")
+        write_part(changes_of(decisions, shop).join(versions, "payment_id"), f"{out}/changes", number)
+        decisions.unpersist()
+
+    log = request_log_stream(spark, log_folder or shop.path, pattern, files_per_batch)
+    run_stream(payment_claims(shop.with_tables(api_requests=log)), out, write)
     return out
 
 
 def stream_results(spark: SparkSession, out: str) -> DataFrame:
-    """Final outcome per payment: its row from the latest batch."""
-    return latest_versions(spark.read.parquet(f"{out}/results"), "payment_id")
+    """Each payment's decision as it stands."""
+    return latest(spark, out, "payment_id")
+
+
+def stream_changes(spark: SparkSession, out: str) -> DataFrame:
+    """What the decisions that stand change in the shop's tables, for
+    ``effects.apply_changes``; changes of decisions taken back are left out."""
+    standing = latest(spark, out, "payment_id", keep_version=True).select("payment_id", "version")
+    return spark.read.parquet(f"{out}/changes").join(standing, ["payment_id", "version"], "left_semi").select(
+        *[c.split(" ")[0] for c in CHANGE_COLUMNS.split(", ")], "request_id")
 
 
 def stream_payments(spark: SparkSession, source) -> DataFrame:
     """Continuous webhook job run over the whole request log as a stream:
     one row per approved, routed payment with its route and outcome."""
-    out = run_payment_stream(spark, source)
-    return conform(stream_results(spark, out), "payment_id string, route string, outcome string")
+    return conform(stream_results(spark, run_payment_stream(spark, source)), RESULT_SCHEMA)
