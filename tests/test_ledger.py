@@ -5,8 +5,9 @@ import json
 import random
 from decimal import Decimal as D
 
+import pytest
 from shop_frames import shop_of, ts
-from vitrine.operators import checkout, signup, transfers
+from vitrine.operators import checkout, ledger, signup, transfers
 
 
 def _user(i, balance, email=None, cpf=None):
@@ -65,14 +66,17 @@ def test_received_money_funds_later_transfers(spark):
                    5: "unknown_recipient", 6: "self_transfer", 7: "bad_input"}
 
 
-def test_random_transfers_equal_serial_model(spark):
+@pytest.mark.parametrize(("busy", "frontier"), [(ledger.BUSY, ledger.FRONTIER), (4, ledger.FRONTIER), (6, 5)])
+def test_random_transfers_equal_serial_model(spark, monkeypatch, busy, frontier):
+    monkeypatch.setattr(ledger, "BUSY", busy)  # few events: accounts are cut into hours
+    monkeypatch.setattr(ledger, "FRONTIER", frontier)
     rng = random.Random(7)
     n_users = 6
     users = [_user(i, f"{rng.randint(0, 20)}.00") for i in range(1, n_users + 1)]
     reqs = []
     for rid in range(1, 60):
         s, r = rng.randint(1, n_users), rng.randint(1, n_users + 1)
-        reqs.append(_transfer(rid, s, f"p{r}@ex.io", rng.choice([1, 3, 5, 8, 0]), rid % 60))
+        reqs.append(_transfer(rid, s, f"p{r}@ex.io", rng.choice([1, 3, 5, 8, 0]), rid % 60) | {"received_at": ts(2025, 7, 1, rid % 7, rid % 60)})
     shop = shop_of(spark, users=users, api_requests=reqs)
     got = {r.request_id: r.decision for r in transfers.post_transfers(spark, shop).collect()}
     bal = {u["id"]: u["wallet_balance"] for u in users}
@@ -97,6 +101,35 @@ def test_random_transfers_equal_serial_model(spark):
     assert got == want
 
 
+def test_chain_of_transfers_takes_few_rounds(spark, monkeypatch):
+    """Each resident passes on what the one before has just sent."""
+    n, folds = 300, []
+    fold = ledger._fold
+    monkeypatch.setattr(ledger, "_fold", lambda *frames: folds.append(1) or fold(*frames))
+    users = [_user(i, "10.00" if i == 0 else "0.00") for i in range(n + 1)]
+    reqs = [_transfer(i + 1, i, f"p{i + 1}@ex.io", 10, 0) | {"received_at": ts(2025, 7, 1, 9 + i // 60, i % 60)} for i in range(n)]
+    got = transfers.post_transfers(spark, shop_of(spark, users=users, api_requests=reqs)).collect()
+    assert [r.decision for r in got] == ["accepted"] * n and len(folds) <= 3
+
+
+def test_hours_of_a_busy_account_equal_serial_admission(spark, monkeypatch):
+    """A made-up account with purchases and deposits in many hours, often short of money."""
+    monkeypatch.setattr(ledger, "BUSY", 10)
+    rng, rows, want = random.Random(3), [], {}
+    balance = {1: 5000, 2: 90, 3: 0}
+    opening = spark.createDataFrame(list(balance.items()), "account bigint, opening_cents bigint")
+    for i in range(240):
+        account, op = rng.choice([1, 1, 2, 3]), rng.choices(["debit", "credit", "reject"], [9, 1, 1])[0]
+        amount = rng.randint(1, 120) if op == "debit" else rng.randint(-50, 200)
+        rows.append((i, account, ts(2025, 7, 1 + i // 120, i // 5 % 24, i % 60), i, op, amount))
+    for i, account, _, _, op, amount in sorted(rows, key=lambda r: (r[2], r[3])):
+        ok = op == "credit" or (op == "debit" and balance[account] >= amount)
+        balance[account] += 0 if not ok else amount if op == "credit" else -amount
+        want[i] = (ok, balance[account])
+    events = spark.createDataFrame(rows, "event_id bigint, account bigint, ts timestamp, seq bigint, op string, cents bigint")
+    assert {r.event_id: (r.accepted, r.cents_after) for r in ledger.fold_balances(events, opening).collect()} == want
+
+
 def _signup(rid, cpf, email, minute):
     # made-up sign-up with a valid CPF pattern supplied by the caller
     body = {"name": "Nova Pessoa", "cpf": cpf, "email": email, "password": "x", "birth_date": "1990-01-01",
