@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from vitrine.sources.tables import TABLE_SCHEMAS, Shop, schema_of
+from vitrine.sources.tables import FEED_SCHEMAS, TABLE_SCHEMAS, Shop, schema_of
 
 
 def table(spark, name, rows):
@@ -14,7 +14,7 @@ def table(spark, name, rows):
 
 def shop_of(spark, **tables):
     """A Shop over small hand-built tables; unspecified tables are empty."""
-    frames = {name: table(spark, name, tables.get(name, [])) for name in TABLE_SCHEMAS}
+    frames = {name: table(spark, name, tables.get(name, [])) for name in TABLE_SCHEMAS | FEED_SCHEMAS}
     return Shop(spark, frames=frames)
 
 

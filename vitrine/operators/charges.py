@@ -9,18 +9,18 @@ first name again) and the external reference the provider echoes back.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.ids import max_id, new_ids
+from vitrine.functions.lineage import cut
 from vitrine.functions.shape import conform
 from vitrine.functions.timez import DEFAULT_TZ
-from vitrine.operators.credit import credit_summary
-from vitrine.operators.intake import accepted_carts, cart_lines, cart_texts, deposit_requests
-from vitrine.operators.quality import distinct_payments
+from vitrine.operators.checkout import deplete, order_rows, sold_quantities
+from vitrine.operators.credit import totals_to_pay
+from vitrine.operators.intake import INGEST_CARTS_SQL, accepted_carts, cart_lines, cart_texts, deposit_requests
 from vitrine.sources.requests import field, requests
+from vitrine.sources.sinks import append_rows
 from vitrine.sources.tables import Shop
 
 # Charge descriptions of wallet deposits and invoice payments (neutral wording).
@@ -95,14 +95,11 @@ def _deposit_charges(shop: Shop) -> DataFrame:
         F.when(pix, ref).alias("external_reference"))
 
 
-def _invoice_charges(shop: Shop, spark: SparkSession, tz: str) -> DataFrame:
+def _invoice_charges(shop: Shop, tz: str) -> DataFrame:
     reqs = requests(shop, "POST", r"^/api/credit/pay-invoice$").select("request_id", "received_at", "user_id")
-    first = reqs.agg(F.min("received_at")).first()[0]
-    if first is None:
-        return spark.createDataFrame([], CHARGE_COLUMNS)
-    totals = credit_summary(spark, shop, as_of=first, tz=tz).select("user_id", "total_to_pay")
+    totals = totals_to_pay(shop, reqs, tz).select("request_id", "total_to_pay")
     users = shop.users.select(F.col("id").alias("user_id"), "email", "name", "cpf")
-    out = reqs.join(totals, "user_id").join(users, "user_id").where(F.col("total_to_pay") > 0)
+    out = reqs.join(totals, "request_id").join(users, "user_id").where(F.col("total_to_pay") > 0)
     ref = F.concat(F.lit("credit_invoice_"), F.col("user_id").cast("string"), F.lit("_"),
                    F.unix_millis(F.col("received_at")).cast("string"))
     return out.select("request_id", F.lit("invoice").alias("kind"),
@@ -118,44 +115,53 @@ def payment_requests(spark: SparkSession, source, tz: str = DEFAULT_TZ) -> DataF
     payment sends to the payment provider."""
     shop = Shop.at(spark, source)
     out = (_checkout_charges(shop).unionByName(_deposit_charges(shop))
-           .unionByName(conform(_invoice_charges(shop, spark, tz), CHARGE_COLUMNS)))
+           .unionByName(conform(_invoice_charges(shop, tz), CHARGE_COLUMNS)))
     return conform(out, CHARGE_COLUMNS)
 
 
-def card_outcomes(shop: Shop, window: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
-    """The provider's payment for each card checkout: a card payment by the
-    cart's payer e-mail for the cart's total, created within ``window`` after
-    the checkout request (the earliest such payment)."""
-    carts = accepted_carts(shop, ["card"])
-    emails = requests(shop, "POST", r"^/api/orders/create-card$").select(
-        "request_id", field("user.email").alias("payer_email"))
-    pays = (distinct_payments(shop).where(F.col("payment_method_id") != "pix")
-            .select("payment_id", "status", "payer_email", "transaction_amount", "date_created"))
-    c = carts.join(emails, "request_id")
-    matched = (c.join(pays, ["payer_email"])
-               .where((F.col("transaction_amount") == F.col("total"))
-                      & (F.col("date_created") >= F.col("received_at"))
-                      & (F.col("date_created") <= F.col("received_at") + F.expr(
-                          f"INTERVAL {int(window.total_seconds())} SECONDS")))
-               .groupBy("request_id")
-               .agg(F.min_by(F.struct("payment_id", "status"), F.col("date_created")).alias("_p")))
-    return matched.select("request_id", "_p.payment_id", "_p.status")
-
-
-def card_order_frame(shop: Shop, outcomes: DataFrame) -> DataFrame:
-    carts = accepted_carts(shop, ["card"])
-    base = max_id(shop.shop_orders)
-    out = carts.join(outcomes, "request_id", "left")
+# Card checkouts with the provider's answer (order ids left out), stated in SQL.
+CARD_ORDERS_SQL = """
+with lines as (""" + INGEST_CARTS_SQL + """),
+carts as (
+  select request_id, any_value(user_id) user_id, any_value(condo_id) condo_id, any_value(fridge_id) fridge_id,
+         cast(coalesce(sum(sale_price * quantity), 0) as decimal(12,2)) total
+  from lines where method = 'card' and reject_reason is null group by request_id),
+answers as (select distinct request_id, payment_id, status from card_outcomes)
+select c.*, a.payment_id, a.status, case when a.status = 'approved' then 'paid' else 'discarded' end decision
+from carts c left join answers a using (request_id)
+"""
+
+
+def card_order_frame(shop: Shop) -> DataFrame:
+    """Card carts with the provider's answer; one without an answer is discarded."""
+    answers = shop.card_outcomes.dropDuplicates(["request_id"]).select("request_id", "payment_id", "status")
     paid = F.coalesce(F.col("status") == "approved", F.lit(False))
-    return (out.withColumn("decision", F.when(paid, F.lit("paid")).otherwise(F.lit("discarded")))
-            .withColumn("order_id", F.when(paid, new_ids(base, F.col("request_id")))))
+    return (accepted_carts(shop, ["card"]).join(answers, "request_id", "left")
+            .withColumn("decision", F.when(paid, F.lit("paid")).otherwise(F.lit("discarded")))
+            .withColumn("order_id", F.when(paid, new_ids(max_id(shop.shop_orders), F.col("request_id")))))
+
+
+def card_effects(shop: Shop) -> dict[str, DataFrame]:
+    """Orders, lines, stock and unlock queue after the paid card checkouts."""
+    paid = cut(card_order_frame(shop).where("decision = 'paid'"))
+    lines = cut(cart_lines(shop).where("reject_reason is null and pos is not null").join(paid.select("request_id"), "request_id", "left_semi"))
+    stride = (lines.agg(F.max("pos")).first()[0] or 0) + 1
+    new = order_rows(paid, lines, max_id(shop.shop_orders), max_id(shop.order_items), stride=stride, status="paid", method="card")
+    payments = paid.select(F.col("order_id").alias("id"), F.col("payment_id").alias("payment_gateway_id"))
+    orders = new["shop_orders"].drop("payment_gateway_id").join(payments, "id")
+    commands = paid.select("request_id", "fridge_id", F.col("received_at").alias("created_at"))
+    return {
+        "shop_orders": shop.shop_orders.unionByName(orders),
+        "order_items": shop.order_items.unionByName(new["order_items"]),
+        "inventory": deplete(shop.inventory, sold_quantities(lines)).select(*shop.inventory.columns),
+        "unlock_commands": append_rows("unlock_commands", shop.unlock_commands, commands, F.col("request_id"))[0],
+    }
 
 
 def card_orders(spark: SparkSession, source) -> DataFrame:
-    """Card checkouts with the provider's decision: approved ones become paid
-    orders (with lines, stock depletion and an unlock command); the rest are
-    discarded."""
-    shop = Shop.at(spark, source)
-    out = card_order_frame(shop, card_outcomes(shop))
-    return conform(out, "request_id bigint, user_id bigint, condo_id bigint, fridge_id string, "
-                        "total decimal(12,2), payment_id string, status string, decision string, order_id bigint")
+    """Card checkouts with the provider's answer: approved ones become paid
+    orders (``card_effects`` makes them, with stock and unlock commands); the
+    rest are discarded."""
+    return conform(card_order_frame(Shop.at(spark, source)),
+                   "request_id bigint, user_id bigint, condo_id bigint, fridge_id string, "
+                   "total decimal(12,2), payment_id string, status string, decision string, order_id bigint")

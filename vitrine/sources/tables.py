@@ -1,6 +1,6 @@
 """Declared schemas of the shop tables and a typed, validated reader.
 
-``Shop`` bundles the twelve tables a job may need.  It reads them lazily from
+``Shop`` bundles the twelve tables and two feeds a job may need.  It reads them lazily from
 a folder of Parquet files (one ``<table>.parquet`` per table), from a JDBC
 database, or takes DataFrames directly (tests and callers that already hold
 the frames).  Reads check every declared column against the stored type and
@@ -64,6 +64,13 @@ TABLE_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Reports from outside the database: the provider's answers to card checkouts,
+# and the door openings that fridges confirm.
+FEED_SCHEMAS: dict[str, str] = {
+    "card_outcomes": "request_id bigint, payment_id string, status string, status_detail string, answered_at timestamp",
+    "door_openings": "id bigint, order_id bigint, opened_at timestamp",
+}
+
 # Columns the database declares NOT NULL, per table.
 NOT_NULL: dict[str, list[str]] = {
     "condominiums": ["id", "name"],
@@ -82,7 +89,7 @@ NOT_NULL: dict[str, list[str]] = {
 
 
 def schema_of(table: str) -> T.StructType:
-    return T.StructType.fromDDL(TABLE_SCHEMAS[table])
+    return T.StructType.fromDDL((TABLE_SCHEMAS | FEED_SCHEMAS)[table])
 
 
 class SchemaMismatch(ValueError):
@@ -162,7 +169,7 @@ class Shop:
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_SCHEMAS:
+        if name in TABLE_SCHEMAS or name in FEED_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 
