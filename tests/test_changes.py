@@ -2,10 +2,12 @@
 people here are made up for the tests)."""
 
 import json
+import random
 from decimal import Decimal as D
 
+import pytest
 from shop_frames import shop_of, ts
-from vitrine.operators import admin, intake, payments, tickets
+from vitrine.operators import admin, intake, payments, signup, tickets
 
 
 def _req(rid, method, path, minute, body=None, user=None, admin_id=None, query=None):
@@ -153,7 +155,6 @@ def test_lookups_by_each_key(spark):
 
 
 def test_email_changes_free_addresses_in_request_order(spark):
-    from vitrine.operators import signup
     # made-up profile edits: 2 takes 1's address only after 1 moved away; 3 asks too late
     reqs = [_req(1, "PUT", "/api/auth/me", 1, {"name": "Um", "email": "p2@ex.io"}, user=1),
             _req(2, "PUT", "/api/auth/me", 2, {"name": "Dois", "email": "p1@ex.io"}, user=2),
@@ -171,9 +172,9 @@ def test_email_changes_free_addresses_in_request_order(spark):
     assert users == {1: ("novo@ex.io", None), 2: ("p1@ex.io", None), 3: ("p3@ex.io", 4)}
 
 
-def test_random_email_changes_equal_serial_model(spark):
-    import random
-    from vitrine.operators import signup
+@pytest.mark.parametrize("frontier", [signup.FRONTIER, 4])
+def test_random_email_changes_equal_serial_model(spark, monkeypatch, frontier):
+    monkeypatch.setattr(signup, "FRONTIER", frontier)
     rng = random.Random(5)
     users = [_user(i) for i in range(1, 5)]
     # made-up profile edits

@@ -146,3 +146,19 @@ def test_only_admitted_signups_block_later_ones(spark):
     got = {r.request_id: r.decision for r in signup.register_users(spark, shop).collect()}
     assert got == {1: "accepted", 2: "already_registered", 3: "accepted", 4: "accepted",
                    5: "already_registered"}
+
+
+@pytest.mark.parametrize("frontier", [signup.FRONTIER, 7])
+def test_signups_sharing_values_equal_serial_admission(spark, monkeypatch, frontier):
+    """Made-up requests, among them a long chain in which each shares a value with the next."""
+    monkeypatch.setattr(signup, "FRONTIER", frontier)
+    rng = random.Random(2)
+    rows = [(i, ts(2025, 7, 1, 8, i % 60), f"c{(i + 1) // 2}", f"e{i // 2}") for i in range(60)]
+    rows += [(i, ts(2025, 7, 2, 8, rng.randint(0, 59)), f"x{rng.randint(0, 9)}", f"y{rng.randint(0, 9)}") for i in range(60, 140)]
+    taken, want = set(), set()
+    for request, _, cpf, email in sorted(rows, key=lambda r: (r[1], r[0])):
+        if not {cpf, email} & taken:
+            taken |= {cpf, email}
+            want.add(request)
+    pending = spark.createDataFrame(rows, "request_id bigint, ts timestamp, cpf string, email string")
+    assert {r.request_id for r in signup.admit_unique(pending, ["cpf", "email"]).collect()} == want
