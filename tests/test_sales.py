@@ -1,9 +1,12 @@
+import json
 from decimal import Decimal as D
 
 import duckdb
 
 from shop_frames import shop_of, ts
 from vitrine.operators import sales
+from vitrine.plans import export
+from vitrine.sources.tables import Shop
 
 
 def small_shop(spark):
@@ -88,3 +91,36 @@ def test_today_and_growth(spark):
     assert (t.revenue_today, t.orders_today) == (D("14.00"), 2)
     g = sales.user_growth(spark, shop).collect()[0]
     assert g.total_users == 1
+
+
+def test_sales_reports_of_chosen_sites_times_and_pages(spark, data_dir):
+    shop = Shop(spark, path=f"{data_dir}/sf0.001")
+    whole = sales.sales_log(spark, shop).collect()
+    site = max({r.condo_id for r in whole}, key=lambda c: sum(r.condo_id == c for r in whole))
+    since, until = ts(2025, 3, 1), ts(2025, 5, 1)
+    chosen = [r for r in whole if r.condo_id == site and since <= r.created_at <= until]
+    chosen.sort(key=lambda r: r.position)
+    got = sorted(sales.sales_log(spark, shop, [site], since, until, page=2, page_size=7).collect(), key=lambda r: r.position)
+    assert [r.id for r in got] == [r.id for r in chosen[7:14]] and [r.position for r in got] == list(range(8, 15))
+    (total,) = sales.sales_summary(spark, shop, [site], since, until).collect()
+    orders = shop.shop_orders.where(f"condo_id = {site} and status = 'paid'").collect()
+    amounts = [r.total_amount for r in orders if r.created_at and since <= r.created_at <= until]
+    assert (total.condo_id, total.total_orders, total.total_revenue) == (site, len(amounts), sum(amounts))
+
+
+def test_report_holds_every_page(spark, data_dir):
+    shop = Shop(spark, path=f"{data_dir}/sf0.001")
+    documents = export.export_report(spark, shop).collect()
+    log = {(r.condo_id, r.page): [] for r in documents if r.kind == "sales"}
+    for r in documents:
+        if r.kind == "sales":
+            held = json.loads(r.document)
+            assert held["pagination"]["current_page"] == r.page <= held["pagination"]["total_pages"] and len(held["log"]) <= 10
+            log[r.condo_id, r.page] = [x["id"] for x in held["log"]]
+    want = {}
+    for r in sorted(sales.sales_log(spark, shop).collect(), key=lambda r: r.position):
+        want.setdefault((r.condo_id, r.page), []).append(r.id)
+    assert log == want
+    sites = [json.loads(r.document) for r in documents if r.kind == "site"]
+    assert len(sites) == shop.condominiums.count() and any(s["stock"]["insights"]["top_sellers"] for s in sites)
+    assert [json.loads(r.document)["chart"][-1]["label"] for r in documents if r.kind == "dashboard"] == ["29/06"]

@@ -162,17 +162,22 @@ from r where rk <= 3
 """
 
 
-def paid_orders(shop: Shop) -> DataFrame:
-    return shop.shop_orders.where(F.col("status") == "paid")
+def paid_orders(shop: Shop, sites: list[int] | None = None, since: dt.datetime | None = None,
+                until: dt.datetime | None = None) -> DataFrame:
+    """Paid orders, of some sites or between two moments (both included) if asked."""
+    orders = shop.shop_orders.where(F.col("status") == "paid")
+    if sites is not None:
+        orders = orders.where(F.col("condo_id").isin(*sites))
+    if since is not None:
+        orders = orders.where(F.col("created_at") >= ts_lit(moment(since)))
+    return orders if until is None else orders.where(F.col("created_at") <= ts_lit(moment(until)))
 
 
-def paid_lines(shop: Shop, since: dt.datetime | None = None) -> DataFrame:
+def paid_lines(shop: Shop, orders: DataFrame | None = None) -> DataFrame:
     """Lines of paid orders with the order's site and time, and the product's
     current cost and name; lines whose product is missing are left out."""
-    orders = paid_orders(shop)
-    if since is not None:
-        orders = orders.where(F.col("created_at") >= ts_lit(since))
-    orders = orders.select(F.col("id").alias("order_id"), "condo_id", "user_id", "created_at")
+    orders = (paid_orders(shop) if orders is None else orders).select(
+        F.col("id").alias("order_id"), "condo_id", "user_id", "created_at")
     products = shop.products.select(F.col("id").alias("product_id"), "purchase_price",
                                     F.col("name").alias("product_name"))
     return (shop.order_items
@@ -214,41 +219,48 @@ SALES_LOG_COLUMNS = (
 )
 
 
-def sales_log(spark: SparkSession, source) -> DataFrame:
+def sales_log(spark: SparkSession, source, sites: list[int] | None = None, since: dt.datetime | None = None,
+              until: dt.datetime | None = None, page: int | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per site, every paid order of a known buyer with buyer name and CPF,
     net profit and its lines nested in line order; newest first, paged by ten.
-    Orders without any line are left out."""
+    Orders without any line are left out.  ``sites``, ``since`` and ``until``
+    choose orders before they are numbered, and ``page`` keeps one page per site."""
     shop = Shop.at(spark, source)
-    lines = paid_lines(shop)
-    per_order = (lines.groupBy("order_id")
-                 .agg(F.sum("margin").alias("net_profit"),
-                      F.sort_array(F.collect_list(F.struct(
-                          F.col("id").alias("line_id"), "product_name", "quantity",
-                          F.col("price_at_purchase").alias("price")))).alias("lines")))
-    users = shop.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"),
-                              F.col("cpf").alias("user_cpf"))
-    orders = (paid_orders(shop).join(users, "user_id")
-              .join(per_order, F.col("id") == F.col("order_id")))
-    orders = orders.withColumn("items", F.transform("lines", lambda l: F.struct(
-        l["product_name"].alias("product_name"), l["quantity"].alias("quantity"),
-        l["price"].alias("price"))))
+    buyers = shop.users.select(F.col("id").alias("user_id"))
+    listed = shop.order_items.select(F.col("order_id").alias("id"), "product_id").join(
+        shop.products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    # Orders are numbered before names and lines are joined to them.
+    orders = (paid_orders(shop, sites, since, until).select("id", "condo_id", "user_id", "total_amount", "payment_method", "created_at")
+              .join(buyers, "user_id", "left_semi").join(listed.select("id"), "id", "left_semi"))
     order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
     ranked = positions_within(orders, ["condo_id"], order,
                               time_chunk(F.col("created_at"), descending=True, nulls_first=True))
-    ranked = ranked.withColumn("page", F.floor((F.col("position") - 1) / PAGE_SIZE) + 1)
-    return conform(ranked, SALES_LOG_COLUMNS)
-
-
-def sales_summary(spark: SparkSession, source) -> DataFrame:
+    ranked = ranked.withColumn("page", F.floor((F.col("position") - 1) / page_size) + 1)
+    if page is not None:
+        ranked = ranked.where(F.col("page") == page)
+    products = shop.products.select(F.col("id").alias("product_id"), "purchase_price", F.col("name").alias("product_name"))
+    line = F.struct(F.col("id").alias("line_id"), "product_name", "quantity", F.col("price_at_purchase").alias("price"))
+    lines = (shop.order_items.join(products, "product_id").groupBy("order_id")
+             .agg(F.sum(F.col("quantity") * (F.col("price_at_purchase") - F.col("purchase_price"))).alias("net_profit"),
+                  F.sort_array(F.collect_list(line)).alias("lines")))
+    users = shop.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"), F.col("cpf").alias("user_cpf"))
+    out = ranked.join(lines, F.col("id") == F.col("order_id")).join(users, "user_id").withColumn("items", F.transform("lines", lambda l: F.struct(
+        l["product_name"].alias("product_name"), l["quantity"].alias("quantity"), l["price"].alias("price"))))
+    return conform(out, SALES_LOG_COLUMNS)
+
+
+def sales_summary(spark: SparkSession, source, sites: list[int] | None = None, since: dt.datetime | None = None,
+                  until: dt.datetime | None = None) -> DataFrame:
     """Per site: revenue from paid order headers (orders without lines count),
-    the number of paid orders and the net profit of their lines."""
+    the number of paid orders and the net profit of their lines.  ``sites``,
+    ``since`` and ``until`` choose sites and orders."""
     shop = Shop.at(spark, source)
-    headers = (paid_orders(shop).groupBy("condo_id")
-               .agg(F.sum("total_amount").alias("total_revenue"),
-                    F.count(F.lit(1)).alias("total_orders")))
-    profit = paid_lines(shop).groupBy("condo_id").agg(F.sum("margin").alias("total_net_profit"))
-    sites = shop.condominiums.select(F.col("id").alias("condo_id"))
-    out = (sites.join(headers, "condo_id", "left").join(profit, "condo_id", "left")
+    orders = paid_orders(shop, sites, since, until)
+    headers = orders.groupBy("condo_id").agg(F.sum("total_amount").alias("total_revenue"), F.count(F.lit(1)).alias("total_orders"))
+    profit = paid_lines(shop, orders).groupBy("condo_id").agg(F.sum("margin").alias("total_net_profit"))
+    listed = shop.condominiums.select(F.col("id").alias("condo_id"))
+    listed = listed if sites is None else listed.where(F.col("condo_id").isin(*sites))
+    out = (listed.join(headers, "condo_id", "left").join(profit, "condo_id", "left")
            .fillna(0, ["total_orders"])
            .withColumn("total_revenue", F.coalesce("total_revenue", F.lit(0)))
            .withColumn("total_net_profit", F.coalesce("total_net_profit", F.lit(0))))
@@ -364,18 +376,20 @@ def inventory_analysis(spark: SparkSession, source, as_of=None, days: int = 30)
 SELLER_COLUMNS = "condo_id bigint, rank int, product_id bigint, name string, units_sold_last_30_days bigint"
 
 
-def top_sellers(spark: SparkSession, source, as_of=None, k: int = 3) -> DataFrame:
+def top_sellers(spark: SparkSession, source, as_of=None, k: int = 3, analysis: DataFrame | None = None) -> DataFrame:
     """Per site, the ``k`` best-selling stocked products of the last 30 days
-    (ties by name, then id; zero sellers can appear)."""
-    a = inventory_analysis(spark, source, as_of)
+    (ties by name, then id; zero sellers can appear).  All seller lists take an
+    ``analysis`` that is already there instead of making their own."""
+    a = inventory_analysis(spark, source, as_of) if analysis is None else analysis
     order = [F.col("units_sold_last_30_days").desc(), F.col("name").asc(), F.col("product_id").asc()]
     return conform(top_k_within(a, ["condo_id"], order, k), SELLER_COLUMNS)
 
 
-def low_sellers(spark: SparkSession, source, as_of=None, k: int = 3) -> DataFrame:
+def low_sellers(spark: SparkSession, source, as_of=None, k: int = 3, analysis: DataFrame | None = None) -> DataFrame:
     """Per site, the last ``k`` rows of the best-seller order among products
     that sold at least one unit, listed in best-seller order."""
-    a = inventory_analysis(spark, source, as_of).where(F.col("units_sold_last_30_days") > 0)
+    a = inventory_analysis(spark, source, as_of) if analysis is None else analysis
+    a = a.where(F.col("units_sold_last_30_days") > 0)
     reverse = [F.col("units_sold_last_30_days").asc(), F.col("name").desc(), F.col("product_id").desc()]
     kept = top_k_within(a, ["condo_id"], reverse, k, name="_back")
     forward = Window.partitionBy("condo_id").orderBy(
@@ -383,9 +397,9 @@ def low_sellers(spark: SparkSession, source, as_of=None, k: int = 3) -> DataFram
     return conform(kept.withColumn("rank", F.row_number().over(forward)), SELLER_COLUMNS)
 
 
-def promotion_suggestions(spark: SparkSession, source, as_of=None, k: int = 3) -> DataFrame:
+def promotion_suggestions(spark: SparkSession, source, as_of=None, k: int = 3, analysis: DataFrame | None = None) -> DataFrame:
     """Per site, the ``k`` slowest stocked products of the last 30 days,
     zero sales and zero stock included: candidates for a promotion."""
-    a = inventory_analysis(spark, source, as_of)
+    a = inventory_analysis(spark, source, as_of) if analysis is None else analysis
     order = [F.col("units_sold_last_30_days").asc(), F.col("name").asc(), F.col("product_id").asc()]
     return conform(top_k_within(a, ["condo_id"], order, k), SELLER_COLUMNS)

@@ -1,17 +1,17 @@
-"""The admin's nested report documents, one JSON document per site plus the
-dashboard.
+"""The admin's nested report documents.
 
-Each site's document holds the first page of its sales log with the summary
-and pagination counts, and its stock analysis with the three insight lists.
-Lists are collected per site only where they are bounded: one page of ten
-orders, and stock rows bounded by the fixed catalog.
+There is one JSON document for each page of each site's sales log, one per site
+with its sales summary and stock analysis, and one for the dashboard.  No list
+in them is longer than a page or than the fixed catalog, so a site with a large
+share of all sales is spread over its pages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.lineage import cut
 from vitrine.functions.shape import conform
 from vitrine.functions.timez import DEFAULT_TZ
 from vitrine.operators import sales
@@ -20,43 +20,46 @@ from vitrine.sources.tables import Shop
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def _per_site_list(df: DataFrame, name: str, order: str, cols: list[str]) -> DataFrame:
-    return df.groupBy("condo_id").agg(
+def _lists(df: DataFrame, keys: list[str], name: str, order: str, cols: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(
         F.transform(F.sort_array(F.collect_list(F.struct(order, *cols))),
                     lambda r: F.struct(*[r[c].alias(c) for c in cols])).alias(name))
 
 
-def site_documents(shop: Shop, as_of=None) -> DataFrame:
-    spark = shop.spark
+_PAGE = ["condo_id", "page"]
+
+
+def page_documents(shop: Shop) -> DataFrame:
+    """Every page of every site's sales log, with its place among the pages."""
     log_cols = ["id", "total_amount", "payment_method", "created_at", "user_name", "user_cpf", "net_profit",
                 "items"]
-    page = _per_site_list(sales.sales_log(spark, shop).where(F.col("page") == 1), "log", "position", log_cols)
+    log = _lists(sales.sales_log(shop.spark, shop), _PAGE, "log", "position", log_cols)
+    totals = sales.page_totals(shop.spark, shop).select("condo_id", F.col("paid_orders").alias("total_items"), F.col("sales_pages").alias("total_pages"))
+    doc = F.struct(F.struct(F.col("condo_id").alias("id")).alias("site"), "log",
+                   F.struct("total_items", "total_pages", F.col("page").alias("current_page"), F.lit(sales.PAGE_SIZE).alias("limit")).alias("pagination"))
+    return log.join(totals, "condo_id", "left").select(F.lit("sales").alias("kind"), *_PAGE, F.to_json(doc, JSON_OPTIONS).alias("document"))
+
+
+def site_documents(shop: Shop, as_of=None) -> DataFrame:
+    """Each site's sales summary and stock analysis."""
+    spark, key = shop.spark, ["condo_id"]
     summary = sales.sales_summary(spark, shop).select(
         "condo_id", F.struct("total_revenue", "total_orders", "total_net_profit").alias("summary"))
-    pages = sales.page_totals(spark, shop).select(
-        "condo_id", F.struct(F.col("paid_orders").alias("total_items"), F.col("sales_pages").alias("total_pages"),
-                             F.lit(1).alias("current_page"), F.lit(sales.PAGE_SIZE).alias("limit"))
-        .alias("pagination"))
+    stock = cut(sales.inventory_analysis(spark, shop, as_of))
     analysis_cols = ["product_id", "name", "purchase_price", "sale_price", "current_stock", "total_cost_in_stock",
                      "potential_net_profit", "units_sold_last_30_days", "net_profit_last_30_days"]
-    analysis = _per_site_list(sales.inventory_analysis(spark, shop, as_of), "analysis", "position", analysis_cols)
-    seller_cols = ["product_id", "name", "units_sold_last_30_days"]
-    top = _per_site_list(sales.top_sellers(spark, shop, as_of), "top_sellers", "rank", seller_cols)
-    low = _per_site_list(sales.low_sellers(spark, shop, as_of), "low_sellers", "rank", seller_cols)
-    promo = _per_site_list(sales.promotion_suggestions(spark, shop, as_of), "promotion_suggestions", "rank",
-                           seller_cols)
-    sites = shop.condominiums.select(F.col("id").alias("condo_id"), "name")
-    joined = sites
-    for part in (page, summary, pages, analysis, top, low, promo):
-        joined = joined.join(part, "condo_id", "left")
-    empty = lambda c: F.coalesce(F.col(c), F.array())
-    doc = F.struct(
-        F.struct(F.col("condo_id").alias("id"), "name").alias("site"),
-        F.struct(empty("log").alias("log"), "summary", "pagination").alias("sales"),
-        F.struct(empty("analysis").alias("analysis"),
-                 F.struct(empty("top_sellers").alias("top_sellers"), empty("low_sellers").alias("low_sellers"),
-                          empty("promotion_suggestions").alias("promotion_suggestions")).alias("insights"))
-        .alias("stock"))
+    joined = (shop.condominiums.select(F.col("id").alias("condo_id"), "name").join(summary, "condo_id", "left")
+              .join(_lists(stock, key, "analysis", "position", analysis_cols), "condo_id", "left"))
+    insights = {"top_sellers": sales.top_sellers, "low_sellers": sales.low_sellers, "promotion_suggestions": sales.promotion_suggestions}
+    for name, sellers in insights.items():
+        picked = sellers(spark, shop, analysis=stock)
+        joined = joined.join(_lists(picked, key, name, "rank", ["product_id", "name", "units_sold_last_30_days"]), "condo_id", "left")
+
+    def some(name: str) -> Column:
+        return F.coalesce(F.col(name), F.array()).alias(name)
+
+    doc = F.struct(F.struct(F.col("condo_id").alias("id"), "name").alias("site"), "summary",
+                   F.struct(some("analysis"), F.struct(*map(some, insights)).alias("insights")).alias("stock"))
     return joined.select(F.lit("site").alias("kind"), "condo_id", F.to_json(doc, JSON_OPTIONS).alias("document"))
 
 
@@ -75,14 +78,13 @@ def dashboard_document(shop: Shop, as_of=None, tz: str = DEFAULT_TZ) -> DataFram
 
 
 def export_report(spark: SparkSession, source, as_of=None, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The admin's report documents: one JSON document per site (first page
-    of the sales log with summary and pagination, stock analysis with
-    insights) and one dashboard document."""
+    """The admin's report documents: every page of every site's sales log, each
+    site's summary and stock analysis with insights, and the dashboard."""
     shop = Shop.at(spark, source)
-    out = site_documents(shop, as_of).unionByName(dashboard_document(shop, as_of, tz))
-    return conform(out, "kind string, condo_id bigint, document string")
+    out = page_documents(shop).unionByName(site_documents(shop, as_of).unionByName(dashboard_document(shop, as_of, tz)), allowMissingColumns=True)
+    return conform(out, "kind string, condo_id bigint, page bigint, document string")
 
 
 def write_report(documents: DataFrame, path: str) -> None:
-    """Write the documents as JSON lines, one per site plus the dashboard."""
-    documents.select("document").write.mode("errorifexists").text(path)
+    """Write the documents as JSON lines, in a folder per kind."""
+    documents.select("kind", "document").write.mode("errorifexists").partitionBy("kind").text(path)
