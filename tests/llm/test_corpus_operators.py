@@ -240,3 +240,17 @@ def test_web_archive_round_trip(spark):
         assert own[-1]["payload_bytes"] == len(data) and own[0]["record_type"] == ("response" if first == i else "revisit")
         assert b"".join(c["data"] for c in own) == (data if first == i else b"") and max(len(c["data"]) for c in own) <= 700
     assert web_archive.archive_pages(table.limit(0), folder).count() == 0
+
+
+def test_archive_keeps_payloads_of_repeated_and_missing_ids(spark):
+    pages = [(1, "A"), (5, "A"), (5, "only here"), (5, "A"), (None, "A"), (None, "long " * 900), (7, None), (7, None)]  # made-up pages
+    table = spark.createDataFrame([(i, "u", p) for i, p in pages], "page_id long, url string, html string")
+    folder = storage.scratch(spark, "archive")
+    records, now = [], None
+    for c in web_archive.read_archives(web_archive.archive_pages(table, folder), folder, 700).collect():
+        now = (c["record_id"], c["record_type"], c["data"]) if c["chunk"] == 0 else (*now[:2], now[2] + c["data"])
+        if c["payload_digest"]:
+            records.append(now)
+    ids = {i: f"<urn:record:{i}>" for i, _ in pages}
+    want = [(ids[i], "revisit" if (i, p) == (5, "A") else "response", b"" if (i, p) == (5, "A") else (p or "").encode()) for i, p in pages]
+    assert sorted(records) == sorted(want)

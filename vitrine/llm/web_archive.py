@@ -44,12 +44,14 @@ def chunked(payloads: DataFrame, payload: str, size: int = CHUNK) -> DataFrame:
 
 def assign_types(payloads: DataFrame, least: int = 0) -> DataFrame:
     """Adds payload_bytes, digest, and refers_to: the smallest record_id with an
-    equal payload of at least ``least`` bytes, null for that record itself."""
+    equal payload of at least ``least`` bytes, null for that record itself.
+    Records that share an id are told apart by their payloads, and one without
+    an id refers to none."""
     sized = payloads.withColumn("payload_bytes", F.octet_length("payload").cast("long")).withColumn("digest", F.sha1("payload"))
     firsts = sized.where(F.col("payload_bytes") >= least).groupBy("digest").agg(F.min("record_id").alias("first"), F.count("*").alias("n"))
     named = sized.select("record_id", "digest").join(firsts.where("n > 1"), "digest").where("record_id > first")
-    named = named.select("record_id", F.col("first").alias("refers_to")).distinct()
-    return sized.join(named, "record_id", "left")
+    named = named.select("record_id", "digest", F.col("first").alias("refers_to")).distinct()
+    return sized.join(named, ["record_id", "digest"], "left")
 
 
 def _name(record_id: int | None) -> str:
@@ -184,6 +186,6 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archives all pages in the shared checkpoint folder, and lists the records read back."""
     folder = scratch(spark, "web-archive")
     chunks = read_archives(archive_pages(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder), folder)
-    number = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).try_cast("long")
     return chunks.where("payload_digest is not null").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
