@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.prices import (cost_plus_ten, effective_price_columns, psychological_price)
-from vitrine.functions.ranking import top_k_within
+from vitrine.functions.ranking import global_position, top_k_within
 from vitrine.functions.shape import conform
 from vitrine.functions.timez import moment, ts_lit
 from vitrine.sources.tables import Shop
@@ -137,8 +137,7 @@ def active_promotions(spark: SparkSession, source, as_of=None) -> DataFrame:
     shop = Shop.at(spark, source)
     at = ts_lit(moment(as_of))
     out = shop.products.where((F.col("promotion_start_date") <= at) & (at <= F.col("promotion_end_date")))
-    # The catalog is small and fixed, so one ordered window over it is cheap.
-    out = out.withColumn("position", F.row_number().over(Window.orderBy("name", "id")))
+    out = global_position(out, [F.col("name"), F.col("id")])
     return conform(out, "position bigint, id bigint, name string, image_url string, "
                         "sale_price decimal(10,2), promotional_price decimal(10,2), "
                         "promotion_end_date timestamp")
@@ -240,7 +239,7 @@ def rotate_promotions(spark: SparkSession, source, as_of=None, seed: int = 42, k
 def list_products(spark: SparkSession, source) -> DataFrame:
     """The whole catalog by name, then id."""
     shop = Shop.at(spark, source)
-    out = shop.products.withColumn("position", F.row_number().over(Window.orderBy("name", "id")))
+    out = global_position(shop.products, [F.col("name"), F.col("id")])
     return conform(out, "position bigint, id bigint, name string, purchase_price decimal(10,2), "
                         "sale_price decimal(10,2), promotional_price decimal(10,2), category string, "
                         "critical_stock_level int")

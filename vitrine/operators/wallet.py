@@ -119,10 +119,10 @@ def wallet_statement(spark: SparkSession, source) -> DataFrame:
     items bought for wallet purchases."""
     shop = Shop.at(spark, source)
     qty = shop.order_items.groupBy("order_id").agg(F.sum("quantity").alias("_qty"))
-    led = shop.wallet_transactions
+    # Ledger rows are numbered before anything is joined to them.
+    led = positions_within(shop.wallet_transactions, ["user_id"], _newest_first(), _newest_chunk())
     out = (led.join(qty, led.related_order_id == qty.order_id, "left")
            .withColumn("items_quantity", F.when(F.col("type") == "purchase", F.col("_qty"))))
-    out = positions_within(out, ["user_id"], _newest_first(), _newest_chunk())
     out = out.withColumn("page", F.floor((F.col("position") - 1) / PAGE_SIZE) + 1)
     return conform(out, "user_id bigint, position bigint, page bigint, id bigint, type string, "
                         "amount decimal(10,2), description string, created_at timestamp, "
@@ -141,10 +141,10 @@ def order_item_lists(shop: Shop) -> DataFrame:
         l["product_name"].alias("product_name"), l["product_id"].alias("product_id"))).alias("_items"))
 
 
-def ledger_with_items(shop: Shop) -> DataFrame:
-    """Ledger rows with ``items``: the related order's lines for wallet and
+def ledger_with_items(shop: Shop, led: DataFrame | None = None) -> DataFrame:
+    """Ledger rows (or those of ``led``) with ``items``: the related order's lines for wallet and
     credit purchases (empty when the order has none), null otherwise."""
-    led = shop.wallet_transactions
+    led = shop.wallet_transactions if led is None else led
     nested = order_item_lists(shop)
     has_items = F.col("type").isin("purchase", "credit_purchase") & F.col("related_order_id").isNotNull()
     out = led.join(nested, led.related_order_id == nested.order_id, "left")
@@ -157,7 +157,8 @@ def user_history(spark: SparkSession, source) -> DataFrame:
     """Every resident's ledger history, newest first, with purchased items
     nested under wallet and credit purchases."""
     shop = Shop.at(spark, source)
-    out = positions_within(ledger_with_items(shop), ["user_id"], _newest_first(), _newest_chunk())
+    numbered = positions_within(shop.wallet_transactions, ["user_id"], _newest_first(), _newest_chunk())
+    out = ledger_with_items(shop, numbered)
     return conform(out, "user_id bigint, position bigint, id bigint, type string, amount decimal(10,2), "
                         f"created_at timestamp, items {ITEMS_TYPE}")
 
