@@ -21,6 +21,7 @@ from vitrine.functions.lineage import cut
 from vitrine.functions.ranking import global_position
 from vitrine.operators import admin, checkout, devices, notices, payments, signup, tickets, transfers
 from vitrine.operators.checkout import LEDGER_SLOTS
+from vitrine.operators.effects import DEPOSIT_DESCRIPTION
 from vitrine.operators.intake import routed_payments
 from vitrine.operators.wallet import TRANSFER_OUT_PREFIX, ledger_net
 from vitrine.sources.sinks import write_tables
@@ -29,9 +30,9 @@ from vitrine.streaming.common import work_folder
 
 # Ledger description of an incoming transfer; the sender's name follows.
 TRANSFER_IN_PREFIX = "Transferência recebida de "
-# Ledger descriptions of deposits.
-ADMIN_DEPOSIT_DEFAULT = "Ajuste de saldo pelo administrador"
-PIX_DEPOSIT_DESCRIPTION = "Depósito via PIX"
+# Ledger description of an admin deposit; the reason follows, or else this default.
+ADMIN_DEPOSIT_PREFIX = "Crédito administrativo: "
+ADMIN_DEPOSIT_DEFAULT = "Adicionado pelo administrador"
 
 
 def _declared(df: DataFrame, table: str) -> DataFrame:
@@ -77,8 +78,9 @@ def replay_tables(shop: Shop) -> dict[str, DataFrame]:
         new_ids(led_base, F.col("request_id"), LEDGER_SLOTS, 1).alias("id"), "user_id",
         F.lit("deposit").alias("type"),
         F.col("amount").cast("decimal(10,2)").alias("amount"), F.lit(None).cast("bigint").alias("related_order_id"),
-        F.when(F.col("channel") == "pix", F.lit(PIX_DEPOSIT_DESCRIPTION))
-        .otherwise(F.coalesce(F.nullif(F.col("note"), F.lit("")), F.lit(ADMIN_DEPOSIT_DEFAULT))).alias("description"),
+        F.when(F.col("channel") == "pix", F.lit(DEPOSIT_DESCRIPTION))
+        .otherwise(F.concat(F.lit(ADMIN_DEPOSIT_PREFIX), F.coalesce(F.nullif(F.col("note"), F.lit("")), F.lit(ADMIN_DEPOSIT_DEFAULT))))
+        .alias("description"),
         F.col("payment_id").alias("payment_gateway_id"), F.col("received_at").alias("created_at"))
     accepted_moves = replay.where(F.col("kind") == "transfer").select("request_id")
     moved = transfers.transfer_requests(shop).join(accepted_moves, "request_id")
