@@ -31,13 +31,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, rows: int, learn: Callab
     if not chosen:
         return learn(_COLUMNS.empty_table())
     # At most ``rows`` ids, so they can be sent to every task.
-    found = docs.join(F.broadcast(reduce(DataFrame.unionAll, chosen)), F.col("doc_id") == F.col("_id"))
+    found = docs.select("doc_id", "text", "lang").join(F.broadcast(reduce(DataFrame.unionAll, chosen)), F.col("doc_id") == F.col("_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch.select(_COLUMNS.names).cast(_COLUMNS) for batch in batches]
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(learn(pa.Table.from_batches(held, _COLUMNS)))]})
 
-    found = found.coalesce(1).sortWithinPartitions(order, "doc_id").select(*_COLUMNS.names)
+    # All tasks look for the chosen documents, and one gets what they found.
+    found = found.repartition(1).sortWithinPartitions(order, "doc_id").select(*_COLUMNS.names)
     return pickle.loads(found.mapInArrow(run, "model binary").collect()[0][0])
 
 
