@@ -234,12 +234,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def first_of_groups(docs: DataFrame) -> DataFrame:
-    """The documents without those linked to one with a smaller doc_id.  Rows
-    that repeat a doc_id stay once, and so does each text among rows with a null id."""
-    copies = similar_groups(docs).where("component_id < doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    rest = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id")).join(copies, F.col("_id") == F.col("_copy"), "left_anti")
-    once = F.coalesce(F.col("_id").cast("string"), F.sha1(F.encode("row.text", "utf-8")), F.lit("no text"))
-    return rest.withColumn("_once", once).dropDuplicates(["_once"]).select("row.*")
+    """The documents, of each group of linked ones only that with the smallest
+    doc_id (null last, then by a hash).  Rows are told apart by doc_id and text:
+    different texts under one id, or under none, are documents of their own, and
+    rows that repeat both stay once."""
+    node = F.xxhash64("doc_id", "text").alias("node")
+    linked = similar_groups(docs.select(node.alias("doc_id"), "text")).where("component_id < doc_id")
+    members = linked.select("component_id", F.explode(F.array("component_id", "doc_id")).alias("node")).distinct()
+    order = docs.select(node, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", node).alias("place"))
+    placed = cut(members.join(order, "node"))
+    first = placed.groupBy("component_id").agg(F.min("place").alias("first")).select("first.node")
+    copies = placed.select("node").join(first, "node", "left_anti")
+    return docs.select(F.struct("*").alias("row"), node).join(copies, "node", "left_anti").dropDuplicates(["node"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
