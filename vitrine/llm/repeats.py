@@ -191,12 +191,15 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def _with_repeats(docs: DataFrame) -> DataFrame:
-    """Adds ``_repeats``, and ``_again``: whether the row repeats another one's doc_id and text."""
-    repeats = repeated_windows(docs).withColumnsRenamed({"doc_id": "_id", "content": "_content", "repeats": "_repeats"})
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)), "_content": F.xxhash64("text")})
+    """Adds ``repeats``, and ``again``: whether the row repeats another one's doc_id and text.
+    The columns of ``docs`` are called c0, c1 and so on, so none can clash with these."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    doc_id, text = (names[docs.columns.index(c)] for c in ("doc_id", "text"))
+    keyed = docs.toDF(*names).withColumns({"doc_id": F.coalesce(F.col(doc_id).cast("long"), F.lit(NULL_ID)), "content": F.xxhash64(text)})
     # Without an order of its own, the window takes the rows as the join leaves them.
-    before = Window.partitionBy("_id", "_content").rowsBetween(Window.unboundedPreceding, -1)
-    return keyed.join(repeats, ["_id", "_content"], "left").withColumn("_again", F.count(F.lit(1)).over(before) > 0).drop("_id", "_content")
+    before = Window.partitionBy("doc_id", "content").rowsBetween(Window.unboundedPreceding, -1)
+    found = keyed.join(repeated_windows(docs), ["doc_id", "content"], "left").withColumn("again", F.count(F.lit(1)).over(before) > 0)
+    return found.select(*names, "repeats", "again")
 
 
 def _removed(n_words: int, repeats: list[bytes] | None, again: bool) -> np.ndarray:
@@ -215,11 +218,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents, all columns kept, without the repeated words and the
     white space after them; n_chars, if there, is the new length."""
     names = docs.columns
+    text = f"c{names.index('text')}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            words, texts = words_of(batch["text"]), batch["text"].to_pylist()
-            for k, (repeats, again) in enumerate(zip(batch["_repeats"].to_pylist(), batch["_again"].to_pylist(), strict=True)):
+        for batch in pieces(batches, text):
+            words, texts = words_of(batch[text]), batch[text].to_pylist()
+            for k, (repeats, again) in enumerate(zip(batch["repeats"].to_pylist(), batch["again"].to_pylist(), strict=True)):
                 a, b = words.first[k:k + 2]
                 if repeats or (again and b > a):
                     gone = _removed(b - a, repeats, again)
@@ -231,8 +235,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     texts[k] = words.data[words.at[k]:words.at[k + 1]][kept].tobytes().decode()
             new = {"text": pa.array(texts, pa.string())}
             if "n_chars" in names:
-                new["n_chars"] = pa.array([None if t is None else len(t) for t in texts], batch["n_chars"].type)
-            yield pa.RecordBatch.from_arrays([new.get(c, batch[c]) for c in names], names)
+                new["n_chars"] = pa.array([None if t is None else len(t) for t in texts], batch[f"c{names.index('n_chars')}"].type)
+            yield pa.RecordBatch.from_arrays([new.get(c, batch[i]) for i, c in enumerate(names)], names)
 
     return _with_repeats(docs).mapInArrow(run, docs.schema)
 
@@ -240,15 +244,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def removal_digests(docs: DataFrame) -> DataFrame:
     """Per document: its words, how many are removed, and the digest of the others joined by blanks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "c1"):
             rows = []
-            texts = batch["text"].cast(pa.binary()).to_pylist()
-            for text, repeats, again in zip(texts, batch["_repeats"].to_pylist(), batch["_again"].to_pylist(), strict=True):
+            texts = batch["c1"].cast(pa.binary()).to_pylist()
+            for text, repeats, again in zip(texts, batch["repeats"].to_pylist(), batch["again"].to_pylist(), strict=True):
                 words = (text or b"").split()
                 gone = _removed(len(words), repeats, again) if repeats or again else np.zeros(1, bool)
                 kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if repeats or again else words
                 rows.append((len(words), int(gone.sum()), hashlib.sha256(b" ".join(kept)).hexdigest()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, zip(*rows, strict=True))],
+            yield pa.RecordBatch.from_arrays([batch["c0"], *map(pa.array, zip(*rows, strict=True))],
                                              ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
