@@ -21,6 +21,8 @@ from vitrine.functions.lineage import cut
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bins of the rank; the cut is found between bins first, then inside one bin.
 BINS = 1 << 16
+#: Rank of a document without a fraction to draw.
+NEVER = 2.0
 
 
 def _share_out(groups: DataFrame, within: list[str], total: Column, weight: str, size: str, most: float) -> DataFrame:
@@ -55,7 +57,7 @@ def _ranked(sized: DataFrame, plan: DataFrame) -> DataFrame:
     ahead = F.col("_u") * (1 - p)
     on = sized["_source"].eqNullSafe(plan["source"]) & (sized["_preference"] == plan["preference"])
     return (sized.join(plan, on).withColumn("_whole", F.floor("rate"))
-            .withColumn("_rank", F.when(p > 0, ahead / (ahead + (1 - F.col("_u")) * p)).otherwise(1.0)))
+            .withColumn("_rank", F.when(p > 0, ahead / (ahead + (1 - F.col("_u")) * p)).otherwise(NEVER)))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0,
@@ -93,19 +95,20 @@ def _with_cut(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds the rank at which each source reaches its words (``last``), and the
     one document that is then added or dropped (``swap``)."""
     ranked = _ranked(sized, plan).withColumn("_bin", F.floor(F.col("_rank") * BINS))
+    drawn = ranked.where(F.col("_rank") < NEVER)
     whole = ranked.groupBy("_source").agg((F.max("target") - F.sum(F.col("_whole") * F.col("_size"))).alias("_open"))
-    bins = ranked.groupBy("_source", "_bin").agg(F.sum("_size").alias("_words"))
+    bins = drawn.groupBy("_source", "_bin").agg(F.sum("_size").alias("_words"))
     so_far = Window.partitionBy("_source").orderBy("_bin")
     same = lambda a, b: a["_source"].eqNullSafe(b["_source"])
     bins = (bins.join(whole, same(bins, whole)).select(bins["*"], "_open")
             .withColumn("_reached", F.sum("_words").over(so_far)).where(F.col("_reached") > F.col("_open"))
             .groupBy(F.col("_source").alias("_of")).agg(F.min(F.struct("_bin", (F.col("_reached") - F.col("_words")).alias("_before"), "_open")).alias("_at")))
-    inside = ranked.join(bins, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_bin") == F.col("_at._bin")))
+    inside = drawn.join(bins, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_bin") == F.col("_at._bin")))
     order = Window.partitionBy("_source").orderBy("_rank", "_id")
     ends = (inside.withColumn("_reached", F.col("_at._before") + F.sum("_size").over(order))
             .where(F.col("_reached") > F.col("_at._open")).groupBy(F.col("_source").alias("_of")).agg(F.min("_rank").alias("last")))
     # A source without such a document takes all of its documents.
-    plan = plan.join(ends, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of").fillna(2.0, ["last"])
+    plan = plan.join(ends, F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of").fillna(NEVER, ["last"])
     ranked = _ranked(sized, plan).withColumn("_taken", F.col("_rank") < F.col("last"))
     missing = (ranked.groupBy(F.col("_source").alias("_of")).agg(
         (F.max("target") - F.sum((F.col("_whole") + F.col("_taken").cast("int")) * F.col("_size"))).alias("_missing")))
@@ -141,9 +144,14 @@ def cycled_weights(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0)
     return docs.select("source").distinct().withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn))
 
 
+def by_length() -> Column:
+    """A preference for long documents: each doubling of the characters adds as much as the first."""
+    return F.greatest(F.lit(1.0), F.floor(F.log2(F.coalesce(F.length("text"), F.lit(0)) + 1)).cast("double"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words the mix takes."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source")
-    return copies(docs, plan_mix(docs, cycled_weights(docs))).select(
+    return copies(docs, plan_mix(docs, cycled_weights(docs), preference=by_length()), by_length()).select(
         "row.doc_id", F.col("_size").alias("size"), "source_size", "target",
         (F.col("_copies") * F.col("_size")).alias("taken"))
