@@ -64,6 +64,20 @@ def test_mix_meets_targets(docs, none):
     assert mixing.mixed(none, mixing.plan_mix(none, mixing.cycled_weights(none))).count() == 0
 
 
+def test_mix_takes_long_documents_more_often(spark):
+    # Made-up documents of two lengths; the other source fills up, and no document of it is left to chance.
+    rows = [(i, "w " * (900 if i % 2 else 3), "big") for i in range(2000)] + [(-i, "v " * 5, "small") for i in range(1, 40)] + [(5000, None, "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("big", 1.0), ("small", 9.0)], "source string, weight double")
+    plan = mixing.plan_mix(docs, weights, 0.5, preference=mixing.by_length())
+    taken = mixing.copies(docs, plan, mixing.by_length()).selectExpr("row.doc_id", "source", "target", "_size", "_copies").collect()
+    rate = {odd: np.mean([r["_copies"] for r in taken if r["source"] == "big" and r["doc_id"] % 2 == odd]) for odd in (0, 1)}
+    assert 0 < 2 * rate[0] < rate[1] < 1
+    assert all(r["_copies"] == 2 for r in taken if r["source"] == "small" and r["_size"])
+    words = sum(r["_size"] * r["_copies"] for r in taken if r["source"] == "big")
+    assert abs(words - next(r["target"] for r in taken if r["source"] == "big")) <= 450
+
+
 def test_byte_bpe_equals_tiktoken(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
     with open(path, "rb") as f:
@@ -152,6 +166,16 @@ def test_jaccard_join_equals_all_pairs(docs, none, monkeypatch, block):
     assert jaccard_join.similar_groups(none).count() == 0
 
 
+def test_near_copies_go_but_texts_of_one_id_stay(spark):
+    # Made-up texts under repeated and missing ids.
+    a, b, c = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(1, a), (1, b), (1, b), (2, f"{a} more"), (None, f"{b} more"), (None, c), (None, c), (0, f"{c} more"), (3, None), (3, ""), (None, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, node string")
+    left = [tuple(r) for r in jaccard_join.first_of_groups(docs).collect()]
+    want = [(1, a, "x"), (1, b, "x"), (0, f"{c} more", "x"), (3, None, "x"), (3, "", "x"), (None, None, "x")]
+    assert sorted(left, key=str) == sorted(want, key=str)
+
+
 def test_repeats_equal_plain_search(docs, none):
     seen, want = {}, {}
     for i, text in enumerate(TEXTS):
@@ -190,6 +214,15 @@ def test_repeats_keep_rows_with_one_id_apart(spark):
     assert sum(r["n_removed"] for r in digests.collect()) == 3 * 25 + 40 + 30
 
 
+def test_repeats_take_any_other_column_names(spark):
+    passage = " ".join(f"p{k}" for k in range(25))
+    names = ["_id", "_content", "_repeats", "_again", "content", "again", "c0", "doc_id", "text"]
+    docs = spark.createDataFrame([(*"abcdefg", 1, passage), (*"abcdefg", 2, f"{passage} end")], ", ".join(f"{n} string" for n in names[:7]) + ", doc_id long, text string")
+    left = repeats.remove_repeats(docs)
+    assert left.columns == names and sorted(tuple(r)[7:] for r in left.collect()) == [(1, passage), (2, "end")]
+    assert all(tuple(r)[:7] == tuple("abcdefg") for r in left.collect())
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, docs, none):
     # Made-up texts: "grumble" marks toxic ones, and symbols mark bad ones.
     rnd = random.Random(4)
@@ -215,7 +248,8 @@ def test_chat_windows_give_turns_back(spark):
     text = "\\### Assistant: </turn>\n\\e ok"
     rows = [(1, None, None, None), (1, 0, "system", "be kind"), (2, 0, "system", "short " + text)]
     rows += [(2, i, ["assistant", "user"][i % 2], f"{text} {i} " * (i % 7)) for i in range(1, 600)] + [(3, 0, "user", text)] * 2
-    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 300, 60)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), path, 300, 60)
     found = {}
     for r in windows.orderBy("conv_id", "start").collect():
         turns, learned = chat.read_window(r["formatted"], r["repeated"], r["loss"])
@@ -226,6 +260,28 @@ def test_chat_windows_give_turns_back(spark):
         assert turns == [(role or "", t or "") for c, _, role, t in rows if c == conv]
 
 
+def test_chat_windows_keep_the_budget(spark):
+    # Made-up turns like code, of which a word takes many tokens; one turn is above the budget by itself.
+    rnd = random.Random(9)
+    rows = [(c, i, "system" if i == 0 else ["assistant", "user"][i % 2], "{}();=+[]<>ßx9" * rnd.randint(0, 12)) for c in range(4) for i in range(60)]
+    rows.append((4, 0, "user", "{x};" * 900))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.VOCABULARY)
+    count = byte_bpe.codec(byte_bpe.build_model(byte_bpe.read_vocabulary(path))).encode
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat.format_windows(turns, path, 700, 150).collect()
+    sizes = [len(count(r["formatted"])) // 4 for r in windows if r["conv_id"] < 4]
+    assert max(sizes) <= 700 and len(sizes) > 20 and any(r["repeated"] > 1 for r in windows)
+    assert len([r for r in windows if r["conv_id"] == 4]) == 1
+    digests = {r["conv_id"]: r for r in chat.conversation_digests(turns, path, 700, 150).collect()}
+    for conv, got in digests.items():
+        own = [(role, text) for c, _, role, text in rows if c == conv]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert (got["n_turns"], got["loss_chars"]) == (len(own), len(learned))
+        assert got["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert got["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+    assert chat.conversation_digests(turns.limit(0), path).count() == 0
+
+
 def test_web_archive_round_trip(spark):
     pages = [None, "", "<p>é</p>", "<p>é</p>", "long " * 5000, "long " * 5000, "last"]
     table = spark.createDataFrame([(i, "http://a\n/b", p) for i, p in enumerate(pages)], "page_id long, url string, html string")

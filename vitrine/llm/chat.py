@@ -4,7 +4,9 @@ Prefix sums of turn tokens cut a conversation into spans of whole turns.  Every
 window repeats the system turn and the last turns before its span, up to a
 limit, and its loss mask covers the text of the span's assistant turns only, so
 each is learned once.  Spans follow from the sums alone, so a long conversation
-is cut by many tasks.  A turn above the budget gets a window of its own.
+is cut by many tasks.  Tokens are counted with the model's vocabulary.  The system
+turn stays in every window, so a window goes over the budget only where the
+system turn and one other turn do by themselves; it then has no other turns.
 
 Turns are marked by control strings; where a text contains these, they are
 escaped, and unescaping gives the text back.  Null texts and roles are empty.
@@ -22,11 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.byte_bpe import build_model, codec, read_vocabulary
+from vitrine.llm.text import pieces
+
 HEAD, COLON, END = "### ", ": ", "</turn>\n"
 #: What stands for control strings in texts and roles; the backslash goes first.
 ESCAPES = {"\\": "\\\\", "</turn>": "\\e", "###": "\\h", ":": "\\c"}
-#: Tokens that the marks of a turn take, and turns whose tokens are summed up together first.
-MARKS, CHUNK = 6, 256
+#: Turns whose tokens are summed up together first.
+CHUNK = 256
 
 
 def _escaped(text: Column, marks: list[str]) -> Column:
@@ -40,15 +45,26 @@ def unescape(text: str) -> str:
     return re.sub(r"\\.", lambda m: back[m[0]], text)
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A bound that needs no vocabulary: four bytes a token, or a word a token if that is more."""
-    return F.greatest(F.ceil(F.octet_length(text) / 4), F.regexp_count(text, F.lit(r"\S+")))
+def _counted(turns: DataFrame, vocabulary: str) -> DataFrame:
+    """Turns with the tokens that each takes in a window, its marks included.  A
+    turn ends with a line feed, so tokens never reach from one into the next."""
+    model = turns.sparkSession.sparkContext.broadcast(build_model(read_vocabulary(vocabulary)))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(model.value)
+        for batch in pieces(batches, "formatted"):
+            tokens = [len(own.encode(text)) // 4 for text in batch["formatted"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(tokens, pa.int64())], ["conv_id", "turn", "role", "text", "tokens"])
 
-def _placed(turns: DataFrame, tokens: Column | None) -> DataFrame:
-    """Turns with their own tokens, those before them and those of the conversation."""
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("tokens", ((estimated_tokens(F.col("text")) if tokens is None else tokens) + MARKS).cast("long"))
+    piece = _piece(F.col("role"), F.col("text"))
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.withColumn("formatted", F.concat(piece["head"], piece["body"], F.lit(END))).mapInArrow(run, f"{types}, tokens long")
+
+
+def _placed(turns: DataFrame, vocabulary: str) -> DataFrame:
+    """Turns with their own tokens, those before them and those of the conversation."""
+    rows = _counted(turns, vocabulary)
     rows = rows.withColumn("chunk", F.coalesce(F.floor(F.col("turn") / CHUNK), F.lit(-(1 << 60))))
     own = Window.partitionBy("conv_id", "chunk").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
     rows = rows.withColumn("inside", F.sum("tokens").over(own.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
@@ -65,12 +81,12 @@ def _piece(role: Column, text: Column) -> Column:
                     _escaped(text, list(ESCAPES)[:3]).alias("body"))
 
 
-def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens: Column | None = None) -> DataFrame:
+def format_windows(turns: DataFrame, vocabulary: str, budget: int = 2048, history: int = 256) -> DataFrame:
     """Windows of the conversations (conv_id, turn, role, text): their ``start``
     in tokens, ``formatted`` text, ``repeated``, the number of leading turns that
     an earlier window has, and ``loss``, the character spans to learn.
-    ``tokens`` counts a turn's ``text``; an estimate is the default."""
-    rows = _placed(turns, tokens)
+    ``vocabulary`` is the file of byte-level tokens that the budget is counted in."""
+    rows = _placed(turns, vocabulary)
     opening = (F.col("place") == 0) & (F.col("role") == "system") & (F.col("tokens") < F.col("total"))
     systems = rows.where(opening).select(F.col("conv_id").alias("_conv"), F.col("tokens").alias("kept"), _piece(F.col("role"), F.col("text")).alias("system"))
     rows = rows.where(~opening).join(systems.drop("system"), F.col("conv_id").eqNullSafe(F.col("_conv")), "left").drop("_conv")
@@ -82,9 +98,12 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tok
     rows = rows.select("*", F.min("place").over(span).alias("start"), F.max(F.col("place") + F.col("tokens")).over(span).alias("next"))
     again = (F.col("next") < F.col("total")) & (F.col("next") - F.col("place") <= history)
     own, later = F.struct("start", F.lit(True).alias("new")), F.struct(F.col("next").alias("start"), F.lit(False).alias("new"))
-    rows = rows.select("conv_id", "place", "role", _piece(F.col("role"), F.col("text")).alias("piece"),
+    rows = rows.select("conv_id", "place", "role", "tokens", "kept", _piece(F.col("role"), F.col("text")).alias("piece"),
                        F.explode(F.when(again, F.array(own, later)).otherwise(F.array(own))).alias("at"))
-    rows = rows.select("conv_id", "place", "role", "at.*", "piece.*")
+    rows = rows.select("conv_id", "place", "role", "tokens", "kept", "at.*", "piece.*")
+    new = F.sum(F.when(F.col("new"), F.col("tokens"))).over(Window.partitionBy("conv_id", "start"))
+    room = rows.withColumn("room", F.lit(budget) - F.coalesce("kept", F.lit(0)) - new)
+    rows = room.where(F.col("new") | (F.col("start") - F.col("place") <= F.col("room")))
     size = F.length("head") + F.length("body") + len(END)
     order = Window.partitionBy("conv_id", "start").orderBy("place")
     rows = rows.withColumn("from", F.sum(size).over(order) - F.length("body") - len(END))
@@ -105,7 +124,7 @@ def read_window(formatted: str, repeated: int, loss: list[dict]) -> tuple[list[t
     return [(unescape(role), unescape(text)) for role, _, text in turns], [unescape(formatted[x["from"]:x["to"]]) for x in loss]
 
 
-def conversation_digests(turns: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+def conversation_digests(turns: DataFrame, vocabulary: str, budget: int = 2048, history: int = 256) -> DataFrame:
     """Per conversation, read back from its windows: its turns and what is
     learned of it, as numbers and digests, and the characters of its windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +156,6 @@ def conversation_digests(turns: DataFrame, budget: int = 2048, history: int = 25
         if done:
             yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in done], schema)
 
-    windows = format_windows(turns.withColumn("conv_id", F.col("conv_id").cast("long")), budget, history)
+    windows = format_windows(turns.withColumn("conv_id", F.col("conv_id").cast("long")), vocabulary, budget, history)
     return windows.repartition("conv_id").sortWithinPartitions("conv_id", "start").mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
