@@ -31,8 +31,9 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; a repeated document is a repeated row."""
-    return mixing.mixed(docs, mixing.plan_mix(docs, mixing.cycled_weights(docs)))
+    """Documents as often as the mix takes them, long ones likelier; a repeated document is a repeated row."""
+    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs), preference=mixing.by_length())
+    return mixing.mixed(docs, plan, mixing.by_length())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
