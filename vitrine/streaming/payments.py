@@ -89,7 +89,7 @@ def _outcomes(claims: DataFrame, shop: Shop) -> DataFrame:
 
 
 def run_payment_stream(spark: SparkSession, source, log_folder: str | None = None, out: str | None = None,
-                       pattern: str = "api_requests*.parquet", files_per_batch: int = 1) -> str:
+                       pattern: str = "api_requests*.parquet", files_per_batch: int | None = 1) -> str:
     """Consume what the request log holds; returns the output folder.  Another
     run with the same folder goes on where this one ended."""
     shop = Shop.at(spark, source)
@@ -109,7 +109,7 @@ def run_payment_stream(spark: SparkSession, source, log_folder: str | None = Non
 
 def stream_results(spark: SparkSession, out: str) -> DataFrame:
     """Each payment's decision as it stands."""
-    return latest(spark, out, "payment_id")
+    return latest(spark, out, "payment_id", schema=DECISION_COLUMNS)
 
 
 def stream_changes(spark: SparkSession, out: str) -> DataFrame:
@@ -123,4 +123,4 @@ def stream_changes(spark: SparkSession, out: str) -> DataFrame:
 def stream_payments(spark: SparkSession, source) -> DataFrame:
     """Continuous webhook job run over the whole request log as a stream:
     one row per approved, routed payment with its route and outcome."""
-    return conform(stream_results(spark, run_payment_stream(spark, source)), RESULT_SCHEMA)
+    return conform(stream_results(spark, run_payment_stream(spark, source, files_per_batch=None)), RESULT_SCHEMA)
