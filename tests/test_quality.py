@@ -65,3 +65,16 @@ def test_appended_rows_get_new_ids_and_defaults(spark, tmp_path):
     assert set(rows) == {40, 48, 50} and rows[48].is_read is False and rows[40].message == "old"
     write_tables({"user_tickets": table}, str(tmp_path / "snap"))
     assert spark.read.parquet(str(tmp_path / "snap" / "user_tickets.parquet")).count() == 3
+
+
+def test_audit_deals_keys_to_more_tasks_as_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_KEYS", 3)
+    orders = [{"id": n, "user_id": n % 7, "condo_id": 1, "total_amount": D("1"), "status": "paid"} for n in [*range(30), 4]]
+    shop = shop_of(spark, shop_orders=orders, condominiums=[{"id": 1, "name": "A"}],
+                   users=[{"id": n, "name": "U", "cpf": str(n % 5), "email": str(n), "wallet_balance": D("0")} for n in range(6)])
+    counts = quality.audited_rows(shop)
+    assert counts["shop_orders"] == 31 and counts["products"] == 0
+    found = quality.table_violations(shop, "shop_orders", counts)
+    assert "hashpartitioning(id#" in (plan := found._jdf.queryExecution().toString()) and ", 11), REPARTITION_BY_NUM" in plan
+    assert sorted((r.rule, r.row_id) for r in found.collect()) == [("duplicate_key", 4)] * 2 + [("reference", n) for n in (6, 13, 20, 27)]
+    assert sorted(r.row_id for r in quality.table_violations(shop, "users", counts).where("rule = 'unique'").collect()) == [0, 5]
