@@ -1,9 +1,14 @@
 """Plan checks: facts never go through a single task, no nested-loop or
 cartesian joins, and no Python outside the balance fold."""
 
+import json
+from decimal import Decimal as D
+
 import pytest
+from shop_frames import shop_of, ts
 
 from vitrine.operators import checkout, sales, wallet
+from vitrine.plans import export
 
 FACT_QUERIES = {
     "profit_report": sales.profit_report,
@@ -39,3 +44,18 @@ def test_request_filters_reach_the_scan(spark, data_dir):
     df = intake.route_payments(spark, f"{data_dir}/sf0.01")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(path,/api/webhooks/mercadopago)" in text
+
+
+def test_report_pages_are_dealt_once_to_as_many_tasks_as_orders_ask_for(spark, monkeypatch):
+    monkeypatch.setattr(export, "TASK_ORDERS", 2)
+    monkeypatch.setattr(sales, "TASK_LINES", 1)
+    shop = shop_of(spark, condominiums=[{"id": 1, "name": "A"}], products=[{"id": 1, "name": "Suco", "purchase_price": D(1), "sale_price": D(2)}],
+                   users=[{"id": 1, "name": "Ana", "cpf": "1", "email": "a@example.com", "wallet_balance": D(0)}],
+                   shop_orders=[{"id": n, "user_id": 1, "condo_id": 1, "total_amount": D(2), "status": "paid", "created_at": ts(2025, 7, 1, 9, n)} for n in range(12)],
+                   order_items=[{"id": n, "order_id": n, "product_id": 1, "quantity": 1, "price_at_purchase": D(2)} for n in range(12)])
+    pages = export.page_documents(shop)
+    plan = _plan(pages)
+    assert "page#" in plan and ", 7), REPARTITION_BY_NUM" in plan and ", 13), REPARTITION_BY_NUM" in plan
+    documents = {r.page: json.loads(r.document) for r in pages.collect()}
+    assert [[order["id"] for order in documents[page]["log"]] for page in (1, 2)] == [[*range(11, 1, -1)], [1, 0]]
+    assert documents[2]["pagination"] == {"total_items": 12, "total_pages": 2, "current_page": 2, "limit": 10}

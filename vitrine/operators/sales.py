@@ -212,6 +212,18 @@ def profit_report(spark: SparkSession, source) -> DataFrame:
                         "net_revenue decimal(22,2), syndic_commission decimal(38,6)")
 
 
+# Order lines that one task puts together; they fit its memory, so nothing is spilled.
+TASK_LINES = 200_000
+
+
+def dealt(df: DataFrame, keys: list[str], table: DataFrame, rows: int) -> DataFrame:
+    """``df`` shuffled by ``keys``, to more tasks than the session's usual number if
+    each would otherwise get more than its share for ``rows`` rows of ``table``."""
+    tasks = 1 + table.count() // rows
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+
+
 SALES_LOG_COLUMNS = (
     "id bigint, condo_id bigint, position bigint, page bigint, total_amount decimal(10,2), "
     "payment_method string, created_at timestamp, user_name string, user_cpf string, "
@@ -240,11 +252,12 @@ def sales_log(spark: SparkSession, source, sites: list[int] | None = None, since
         ranked = ranked.where(F.col("page") == page)
     products = shop.products.select(F.col("id").alias("product_id"), "purchase_price", F.col("name").alias("product_name"))
     line = F.struct(F.col("id").alias("line_id"), "product_name", "quantity", F.col("price_at_purchase").alias("price"))
-    lines = (shop.order_items.join(products, "product_id").groupBy("order_id")
+    # Lines are shuffled as numbers, and get their names where their order is put together.
+    lines = (dealt(shop.order_items, ["order_id"], shop.order_items, TASK_LINES).join(products, "product_id").groupBy("order_id")
              .agg(F.sum(F.col("quantity") * (F.col("price_at_purchase") - F.col("purchase_price"))).alias("net_profit"),
                   F.sort_array(F.collect_list(line)).alias("lines")))
     users = shop.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"), F.col("cpf").alias("user_cpf"))
-    out = ranked.join(lines, F.col("id") == F.col("order_id")).join(users, "user_id").withColumn("items", F.transform("lines", lambda l: F.struct(
+    out = ranked.join(users, "user_id").join(lines, F.col("id") == F.col("order_id")).withColumn("items", F.transform("lines", lambda l: F.struct(
         l["product_name"].alias("product_name"), l["quantity"].alias("quantity"), l["price"].alias("price"))))
     return conform(out, SALES_LOG_COLUMNS)
 

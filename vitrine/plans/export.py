@@ -27,17 +27,21 @@ def _lists(df: DataFrame, keys: list[str], name: str, order: str, cols: list[str
 
 
 _PAGE = ["condo_id", "page"]
+# Orders whose pages one task writes.
+TASK_ORDERS = 100_000
 
 
 def page_documents(shop: Shop) -> DataFrame:
     """Every page of every site's sales log, with its place among the pages."""
     log_cols = ["id", "total_amount", "payment_method", "created_at", "user_name", "user_cpf", "net_profit",
                 "items"]
-    log = _lists(sales.sales_log(shop.spark, shop), _PAGE, "log", "position", log_cols)
+    # Orders are dealt to their pages once; the totals, a row per site, go to the finished pages.
+    orders = sales.dealt(sales.sales_log(shop.spark, shop), _PAGE, shop.shop_orders, TASK_ORDERS)
+    log = _lists(orders, _PAGE, "log", "position", log_cols)
     totals = sales.page_totals(shop.spark, shop).select("condo_id", F.col("paid_orders").alias("total_items"), F.col("sales_pages").alias("total_pages"))
     doc = F.struct(F.struct(F.col("condo_id").alias("id")).alias("site"), "log",
                    F.struct("total_items", "total_pages", F.col("page").alias("current_page"), F.lit(sales.PAGE_SIZE).alias("limit")).alias("pagination"))
-    return log.join(totals, "condo_id", "left").select(F.lit("sales").alias("kind"), *_PAGE, F.to_json(doc, JSON_OPTIONS).alias("document"))
+    return log.join(F.broadcast(totals), "condo_id", "left").select(F.lit("sales").alias("kind"), *_PAGE, F.to_json(doc, JSON_OPTIONS).alias("document"))
 
 
 def site_documents(shop: Shop, as_of=None) -> DataFrame:
