@@ -5,9 +5,10 @@ import json
 from decimal import Decimal as D
 
 from shop_frames import shop_of, ts
-from vitrine.operators import signup, stock
+from vitrine.operators import intake, signup, stock
 from vitrine.operators.transfers import post_transfers
 from vitrine.plans.replay import replay_tables
+from vitrine.sources import requests
 
 
 def _req(rid, path, body, user=None, admin=None, method="POST"):
@@ -88,3 +89,20 @@ def test_large_catalogs_are_paired_with_every_site(spark, monkeypatch):
     monkeypatch.setattr(stock, "MAX_BROADCAST_CATALOG", 2)
     assert sorted(map(tuple, stock.inventory_by_site(spark, shop).collect())) == small
     assert len(small) == 15
+
+
+def test_request_bodies_are_checked_once_for_all_tables(spark, monkeypatch):
+    checked, check = [], requests.body_status
+
+    def counted(body):
+        checked.append(body)
+        return check(body)
+
+    monkeypatch.setattr(requests, "body_status", counted)
+    monkeypatch.setattr(intake, "body_status", counted)
+    shop = shop_of(spark, users=[_user(1, "9.00")], condominiums=[{"id": 1, "name": "Alfa"}], products=[{"id": 1, "name": "Suco"}],
+                   api_requests=[_cart(1, 1, 2), _cart(1, 1, 2), _cart(2, 1, 3)])
+    out = replay_tables(shop)
+    assert [u.wallet_balance for u in out["users"].collect()] == [D("4.00")]
+    assert out["api_requests"].count() == 3  # the log itself keeps its copies
+    assert len(checked) == 1

@@ -20,6 +20,9 @@ from vitrine.sources.tables import Shop
 def transfer_requests(shop: Shop) -> DataFrame:
     """Transfer requests with sender, recipient and the first rule they break
     before any balance check (null when only the balance can reject them)."""
+    ready = shop.ready("transfer_requests")
+    if ready is not None:
+        return ready
     reqs = requests(shop, "POST", r"^/api/wallet/transfer$")
     email = F.when(F.col("body_ok"), field("recipientEmail"))
     raw = F.when(F.col("body_ok"), number(field("amount")))

@@ -7,8 +7,9 @@ serial wallet replay (deposits, wallet carts and transfers), the orders,
 lines, stock and unlock commands of the carts it accepted, payment settlement
 (orders, invoices), ledger rows, sign-ups and profile changes, block toggles,
 ticket events and new tickets, and finally the unlock queue after the week's
-polls.  A balance changes by exactly what its new ledger rows say.  Tables are
-written to a new folder; inputs are never overwritten.
+polls.  A balance changes by exactly what its new ledger rows say.  The log is
+parsed once for all of them.  Tables are written to a new folder; inputs are
+never overwritten.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from vitrine.functions.ids import max_id, new_ids
 from vitrine.functions.lineage import cut
 from vitrine.functions.ranking import global_position
-from vitrine.operators import admin, checkout, devices, notices, payments, signup, tickets, transfers
+from vitrine.operators import admin, checkout, devices, intake, notices, payments, signup, tickets, transfers
 from vitrine.operators.checkout import LEDGER_SLOTS
 from vitrine.operators.effects import DEPOSIT_DESCRIPTION
 from vitrine.operators.intake import routed_payments
 from vitrine.operators.wallet import TRANSFER_OUT_PREFIX, ledger_net
+from vitrine.sources.requests import parsed_log
 from vitrine.sources.sinks import write_tables
 from vitrine.sources.tables import TABLE_SCHEMAS, Shop, schema_of
 from vitrine.streaming.common import work_folder
@@ -39,29 +41,50 @@ def _declared(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema_of(table).fields])
 
 
+def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written once, for several readers.  Unlike a checkpoint, files let
+    each reader take the columns it needs and tell the optimizer their size."""
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_log_read(shop: Shop, folder: str) -> Shop:
+    """The shop with its request log parsed, and with the carts, payments, deposits
+    and transfers in it, so that no change job reads them from the raw log again."""
+    # Each job wants a few routes; sorted files let it skip the others.
+    shop = shop.with_ready(parsed_log=_stored(parsed_log(shop).sortWithinPartitions("http_method", "path"), folder, "parsed_log"))
+    steps = {"cart_lines": intake.cart_lines, "routed_payments": routed_payments,
+             "deposit_requests": intake.deposit_requests, "transfer_requests": transfers.transfer_requests}
+    return shop.with_ready(**{name: _stored(step(shop), folder, name) for name, step in steps.items()})
+
+
 def replay_tables(shop: Shop) -> dict[str, DataFrame]:
     """New snapshots of all tables after the week's requests."""
     out: dict[str, DataFrame] = {}
+    work = work_folder(shop.spark, "replay")
+    shop = with_log_read(shop, work)
     gone = admin.deletion_snapshot(shop)
     sites = admin.sites_snapshot(shop).join(gone["condominiums"].select("id"), "id", "left_semi")
     products = admin.products_snapshot(shop).join(gone["products"].select("id"), "id", "left_semi")
-    out["condominiums"] = _declared(sites, "condominiums")
-    out["products"] = _declared(products, "products")
+    out["condominiums"] = _stored(_declared(sites, "condominiums"), work, "condominiums")
+    out["products"] = _stored(_declared(products, "products"), work, "products")
 
-    counted = admin.inventory_after_counts(shop)
+    counted = _stored(admin.inventory_after_counts(shop), work, "counted")
     inv_base = max_id(shop.inventory)
     inserted = global_position(counted.where(F.col("id").isNull()), [F.col("condo_id"), F.col("product_id")])
     counted = counted.where(F.col("id").isNotNull()).unionByName(
         inserted.withColumn("id", F.lit(inv_base) + F.col("position")).drop("position"))
     counted = (counted.join(out["condominiums"].select(F.col("id").alias("condo_id")), "condo_id", "left_semi")
                .join(out["products"].select(F.col("id").alias("product_id")), "product_id", "left_semi"))
+    counted = _stored(_declared(counted, "inventory"), work, "inventory")
 
     # One set of decisions stands behind balances, ledger, orders, stock and unlock commands.
     replay = cut(transfers.apply_wallet_events(shop.spark, shop).where(F.col("decision") == "accepted"))
-    effects = checkout.checkout_effects(shop.with_tables(inventory=_declared(counted, "inventory")),
+    effects = checkout.checkout_effects(shop.with_tables(inventory=counted),
                                         replay.where(F.col("kind") == "cart").select("request_id"))
     routed = routed_payments(shop)
-    settle = payments.order_settlements(routed, effects["shop_orders"]).where(F.col("outcome") == "settled")
+    settle = _stored(payments.order_settlements(routed, effects["shop_orders"]).where(F.col("outcome") == "settled"), work, "settled")
     settled_ids = settle.select(F.col("order_id").alias("id"), F.col("payment_id").alias("_gw"))
     orders = (effects["shop_orders"].join(settled_ids, "id", "left")
               .withColumn("status", F.when(F.col("_gw").isNotNull(), F.lit("paid")).otherwise(F.col("status")))
@@ -146,7 +169,8 @@ def replay_tables(shop: Shop) -> dict[str, DataFrame]:
     # A settled PIX order opens its fridge when its payment is notified.
     opened = settle.select(new_ids(max_id(shop.unlock_commands), F.col("request_id")).alias("id"),
                            F.col("_fridge").alias("fridge_id"), F.col("received_at").alias("created_at"))
-    _, pending = devices.match_polls(effects["unlock_commands"].unionByName(opened), devices.poll_requests(shop))
+    commands = _stored(effects["unlock_commands"].unionByName(opened), work, "commands")
+    _, pending = devices.match_polls(commands, devices.poll_requests(shop))
     out["unlock_commands"] = _declared(pending, "unlock_commands")
     out["gateway_payments"] = shop.gateway_payments
     out["api_requests"] = shop.api_requests
