@@ -7,8 +7,10 @@ from decimal import Decimal as D
 import pytest
 from shop_frames import shop_of, ts
 
-from vitrine.operators import checkout, sales, wallet
+from vitrine.operators import checkout, effects, sales, wallet
 from vitrine.plans import export
+from vitrine.sources.tables import Shop
+from vitrine.streaming import payments as payment_stream
 
 FACT_QUERIES = {
     "profit_report": sales.profit_report,
@@ -46,6 +48,21 @@ def test_request_filters_reach_the_scan(spark, data_dir):
     assert "StringStartsWith(path,/api/webhooks/mercadopago)" in text
 
 
+def test_few_payments_are_applied_without_shuffling_whole_tables(spark, data_dir):
+    shop = Shop.at(spark, f"{data_dir}/sf0.01")
+    columns = "payment_id string, route string, user_id bigint, order_id bigint, amount decimal(10,2), reject_reason string, received_at timestamp, " \
+              "request_id bigint, first boolean, version bigint"
+    claims = spark.createDataFrame([("7", "order", None, 5, D(5), None, ts(2025, 7, 1), 1, True, 1)], columns).persist()
+    claims.count()
+    decisions = payment_stream._outcomes(claims, shop)
+    assert _plan(decisions).count("LeftSemi, BuildRight") == 2  # residents and orders
+    decisions = decisions.persist()
+    decisions.count()
+    assert "LeftSemi, BuildRight" in _plan(effects.changes_of(decisions, shop))  # order lines
+    decisions.unpersist()
+    claims.unpersist()
+
+
 def test_report_pages_are_dealt_once_to_as_many_tasks_as_orders_ask_for(spark, monkeypatch):
     monkeypatch.setattr(export, "TASK_ORDERS", 2)
     monkeypatch.setattr(sales, "TASK_LINES", 1)

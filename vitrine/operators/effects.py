@@ -74,31 +74,31 @@ def payment_decisions(shop: Shop, applied: DataFrame | None = None) -> DataFrame
 def changes_of(decisions: DataFrame, shop: Shop) -> DataFrame:
     """One row per change that the applied and settled payments make, with the
     id of the request that notified them first."""
-    def rows(of: DataFrame, change: str, target: str, amount: Column | None = None, fridge: Column | None = None) -> DataFrame:
-        return of.select("payment_id", F.lit(change).alias("change"), F.col(target).alias("target_id"),
-                         (F.lit(None) if amount is None else amount).cast("decimal(14,2)").alias("amount"),
-                         (F.lit(None) if fridge is None else fridge).cast("string").alias("fridge_id"),
-                         F.col("received_at").alias("created_at"), "request_id")
+    def rows(of: DataFrame, changes: list[str], target: str, amount: Column | None = None, fridge: Column | None = None) -> DataFrame:
+        return of.withColumn("change", F.explode(F.array(*map(F.lit, changes)))).select(
+            "payment_id", "change", F.col(target).alias("target_id"),
+            (F.lit(None) if amount is None else amount).cast("decimal(14,2)").alias("amount"),
+            (F.lit(None) if fridge is None else fridge).cast("string").alias("fridge_id"),
+            F.col("received_at").alias("created_at"), "request_id")
 
     done = decisions.where(F.col("outcome").isin("applied", "settled"))
-    deposits, invoices = (done.where(F.col("route") == route) for route in ("deposit", "invoice"))
+    deposits, invoices, paid = (done.where(F.col("route") == route) for route in ("deposit", "invoice", "order"))
     pending = shop.credit_invoices.where(F.col("status").isin("open", "late")).select(
         F.col("id").alias("invoice_id"), "user_id", F.col("amount").alias("owed"))
     orders = shop.shop_orders.select(F.col("id").alias("order_id"), "condo_id", "fridge_id")
-    settled = done.where(F.col("route") == "order").join(orders, "order_id")
-    sold = (settled.join(shop.order_items.select("order_id", "product_id", "quantity"), "order_id")
+    settled = paid.join(orders, "order_id")
+    # Lines of other orders are dropped before any shuffle if the paid orders' ids are few enough to broadcast.
+    lines = shop.order_items.select("order_id", "product_id", "quantity").join(paid.select("order_id"), "order_id", "left_semi")
+    sold = (settled.join(lines, "order_id")
             .groupBy("payment_id", "request_id", "received_at", "condo_id", "product_id").agg(F.sum("quantity").alias("units")))
     stock = shop.inventory.select(F.col("id").alias("stock_id"), "condo_id", "product_id")
+    change = F.col("change")
     return reduce(DataFrame.unionByName, [
-        rows(deposits, "wallet", "user_id", F.col("amount")),
-        rows(deposits, "ledger", "user_id", F.col("amount")),
-        rows(deposits, "ticket", "user_id"),
-        rows(invoices, "credit", "user_id"),
-        rows(invoices, "ticket", "user_id"),
-        rows(invoices.where("settles").join(pending, "user_id"), "invoice", "invoice_id", F.col("owed")),
-        rows(settled, "order", "order_id"),
-        rows(settled, "unlock", "order_id", fridge=F.col("fridge_id")),
-        rows(sold.join(stock, ["condo_id", "product_id"]), "stock", "stock_id", F.col("units")),
+        rows(deposits, ["wallet", "ledger", "ticket"], "user_id", F.when(change != "ticket", F.col("amount"))),
+        rows(invoices, ["credit", "ticket"], "user_id"),
+        rows(invoices.where("settles").join(pending, "user_id"), ["invoice"], "invoice_id", F.col("owed")),
+        rows(settled, ["order", "unlock"], "order_id", fridge=F.when(change == "unlock", F.col("fridge_id"))),
+        rows(sold.join(stock, ["condo_id", "product_id"]), ["stock"], "stock_id", F.col("units")),
     ])
 
 

@@ -42,7 +42,7 @@ class Claims(StatefulProcessor):
         pass
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        version, text = self.claims.get() if self.claims.exists() else (0, "{}")
+        version, text = self.claims.get() or (0, "{}")
         held = json.loads(text)
         told = {payment: tuple(claim) for payment, claim in held.items()}
         for row in rows:
@@ -75,8 +75,10 @@ def payment_claims(shop: Shop) -> DataFrame:
 
 def _outcomes(claims: DataFrame, shop: Shop) -> DataFrame:
     """The claims of a micro-batch with their outcome against the snapshot."""
-    users = shop.users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user"))
-    orders = shop.shop_orders.select(F.col("id").alias("order_id"), "status", "fridge_id", F.lit(True).alias("_order"))
+    # A batch names few residents and orders: only those take part in the joins.
+    users = shop.users.select(F.col("id").alias("user_id"), F.lit(True).alias("_user")).join(claims.select("user_id"), "user_id", "left_semi")
+    orders = (shop.shop_orders.select(F.col("id").alias("order_id"), "status", "fridge_id", F.lit(True).alias("_order"))
+              .join(claims.select("order_id"), "order_id", "left_semi"))
     outcome = (F.when(F.col("route") == "reject", F.col("reject_reason"))
                .when(F.col("route") == "order",
                      F.when(F.col("_order").isNull(), "unknown_order").when(F.coalesce("fridge_id", F.lit("")) == "", "no_fridge")
@@ -96,11 +98,14 @@ def run_payment_stream(spark: SparkSession, source, log_folder: str | None = Non
     out = out or work_folder(spark, "payment-stream")
 
     def write(claims: DataFrame, number: int) -> None:
+        claims = claims.persist()
+        claims.count()  # once they are kept, joins are planned by their true size
         decisions = _outcomes(claims, shop).persist()
         write_part(decisions, f"{out}/results", number)
         versions = decisions.select("payment_id", "version")
         write_part(changes_of(decisions, shop).join(versions, "payment_id"), f"{out}/changes", number)
         decisions.unpersist()
+        claims.unpersist()
 
     log = request_log_stream(spark, log_folder or shop.path, pattern, files_per_batch)
     run_stream(payment_claims(shop.with_tables(api_requests=log)), out, write)
