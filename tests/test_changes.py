@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 from shop_frames import shop_of, ts
-from vitrine.operators import admin, intake, payments, signup, tickets
+from vitrine.operators import admin, checkout, intake, payments, signup, tickets
 
 
 def _req(rid, method, path, minute, body=None, user=None, admin_id=None, query=None):
@@ -117,6 +117,20 @@ def test_stock_counts_last_one_wins(spark):
                    (1, 3): (4, "unchanged", ts(2025, 1, 1))}
 
 
+def test_stock_falls_by_accepted_carts_alone(spark):
+    def cart(rid, method, user, *items, site=1):
+        lines = [{"id": product, "quantity": quantity, "sale_price": 2} for product, quantity in items]
+        return _req(rid, "POST", f"/api/orders/{method}", rid, {"items": lines, "condoId": site, "fridgeId": "F", "user": {"cpf": "1"}}, user=user)
+
+    carts = [cart(1, "pay-with-wallet", 1, (4, 3), (4, 1), (None, 1)), cart(2, "pay-with-wallet", 1, (4, 90)), cart(3, "pay-with-credit", 1, (5, 2)),
+             cart(4, "create-pix", 1, (4, 1)), cart(5, "pay-with-wallet", 9, (4, 1)), cart(6, "pay-with-wallet", 1, (5, None)),
+             cart(7, "pay-with-wallet", None, (5, 1)), cart(8, "pay-with-wallet", 1, (5, 1), site="x"), _req(9, "POST", "/api/orders/pay-with-credit", 9, "{")]
+    stock = [{"id": n, "product_id": product, "condo_id": 1, "quantity": 3} for n, product in enumerate((4, 5, 6, None))]
+    shop = shop_of(spark, api_requests=carts * 2, users=[_user(1, wallet_balance=D("50"), credit_limit=D("50"))], inventory=stock)
+    got = {r.id: (r.product_id, r.quantity_after) for r in checkout.deplete_inventory(spark, shop).collect()}
+    assert got == {0: (4, -1), 1: (5, 1), 2: (6, 3), 3: (None, 3)}
+
+
 def test_ticket_reads_and_deletes(spark):
     reqs = [_req(1, "POST", "/api/user/tickets/1/read", 1, user=5), _req(2, "POST", "/api/user/tickets/1/read", 2, user=5),
             _req(3, "POST", "/api/user/tickets/2/read", 3, user=6),  # not the owner

@@ -41,6 +41,11 @@ def test_fold_is_the_only_python_and_is_hash_partitioned(spark, data_dir):
     assert "hashpartitioning(_bucket" in plan
 
 
+def test_stock_is_depleted_from_lines_parsed_once(spark, data_dir):
+    plan = _plan(checkout.deplete_inventory(spark, f"{data_dir}/sf0.001"))
+    assert "json" not in plan and "inventory.parquet" in plan
+
+
 def test_request_filters_reach_the_scan(spark, data_dir):
     from vitrine.operators import intake
     df = intake.route_payments(spark, f"{data_dir}/sf0.01")
