@@ -21,6 +21,13 @@ def test_chunked_positions_equal_plain_window(spark):
     assert {(r.id, r.position) for r in got.collect()} == {(r.id, r.position) for r in want.collect()}
 
 
+def test_numbered_rows_are_shuffled_once(spark):
+    df = spark.createDataFrame([(1, None, ts(2025, 6, 1), "a")], "id bigint, k bigint, t timestamp, other string")
+    got = positions_within(df, ["k"], [F.col("t"), F.col("id")], time_chunk(F.col("t"), descending=False, nulls_first=True))
+    # The rows once; their counts by chunk, by key, and by chunk again.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+
+
 def test_global_position_equals_sort(spark):
     rows = [(i, f"n{i % 37:02d}") for i in range(300)]
     df = spark.createDataFrame(rows, "id bigint, name string")

@@ -60,6 +60,18 @@ def test_sales_log_drops_orders_without_lines(spark):
     assert rows[0].position == 1 and rows[0].page == 1
 
 
+def test_sales_log_with_missing_sites_and_times_and_repeated_rows(spark):
+    user = {"id": 1, "name": "Ana", "cpf": "1", "email": "a@example.com", "wallet_balance": D(0)}
+    orders = [{"id": n, "user_id": buyer, "condo_id": site, "total_amount": D(2), "status": "paid", "created_at": when}
+              for n, buyer, site, when in ((1, 1, 7, ts(2025, 7, 1)), (2, 1, 7, None), (3, 1, None, None), (4, None, 7, None), (5, 9, 7, None), (6, 1, 7, ts(2025, 7, 2)))]
+    lines = [{"id": n, "order_id": n, "product_id": 1, "quantity": 1, "price_at_purchase": D(2)} for n in range(1, 7)]
+    shop = shop_of(spark, users=[user] * 2, shop_orders=[*orders, orders[0]], order_items=lines,
+                   products=[{"id": 1, "name": "Suco", "purchase_price": D(1), "sale_price": D(2)}])
+    got = sorted((r.id, r.condo_id, r.position) for r in sales.sales_log(spark, shop).collect() for _ in r["items"])
+    # A buyer stored twice gives an order twice at its place; an order stored twice takes two places.
+    assert got[-2:] == [(6, 7, 2)] * 2 and got[:-2] == [(1, 7, 3)] * 2 + [(1, 7, 4)] * 2 + [(2, 7, 1)] * 2 + [(3, None, 1)] * 2
+
+
 def _duck(data_dir, sf):
     con = duckdb.connect()
     for t in ["condominiums", "shop_orders", "order_items", "products", "users"]:

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.lineage import cut
 from vitrine.functions.ranking import positions_within, time_chunk, top_k_within
 from vitrine.functions.shape import conform
 from vitrine.functions.timez import (DEFAULT_TZ, local_date, local_midnight, local_today,
@@ -241,12 +242,13 @@ def sales_log(spark: SparkSession, source, sites: list[int] | None = None, since
     buyers = shop.users.select(F.col("id").alias("user_id"))
     listed = shop.order_items.select(F.col("order_id").alias("id"), "product_id").join(
         shop.products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    # Orders are numbered before names and lines are joined to them.
-    orders = (paid_orders(shop, sites, since, until).select("id", "condo_id", "user_id", "total_amount", "payment_method", "created_at")
-              .join(buyers, "user_id", "left_semi").join(listed.select("id"), "id", "left_semi"))
+    # Orders are numbered before names and lines are joined to them.  Numbering reads them twice, so they are chosen once.
+    orders = cut(paid_orders(shop, sites, since, until).select("id", "condo_id", "user_id", "total_amount", "payment_method", "created_at")
+                 .join(buyers, "user_id", "left_semi").join(listed.select("id"), "id", "left_semi"))
     order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
+    # By the day: a site sells so little in an hour that there would be about as many chunks as orders.
     ranked = positions_within(orders, ["condo_id"], order,
-                              time_chunk(F.col("created_at"), descending=True, nulls_first=True))
+                              time_chunk(F.col("created_at"), descending=True, nulls_first=True, seconds=86_400))
     ranked = ranked.withColumn("page", F.floor((F.col("position") - 1) / page_size) + 1)
     if page is not None:
         ranked = ranked.where(F.col("page") == page)
